@@ -25,14 +25,6 @@ def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
-    cond = None
-    for n in names:
-        term = left[n].eqNullSafe(right[n])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def largest_bucket(df: DataFrame, partition_by: list[str]) -> int:
     """Row count of the largest bucket (one small aggregate)."""
     if not partition_by:
@@ -78,9 +70,14 @@ def _rank_split(df: DataFrame, partition_by: list[str], order: list[Column], out
         Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
         .drop("_n")
-    joined = local.join(offsets, _null_safe_on(local, offsets, keys), "inner")
+    renamed = offsets
     for k in keys:
-        joined = joined.drop(offsets[k])
+        renamed = renamed.withColumnRenamed(k, f"_o_{k}")
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+        cond = term if cond is None else cond & term
+    joined = local.join(renamed, cond, "inner").drop(*[f"_o_{k}" for k in keys])
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")) \
         .drop("_range", "_local", "_offset")
 

@@ -346,3 +346,109 @@ def student_note_digest(notes) -> DataFrame:
     return notes.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("note_count"),
         F.array_join(F.transform(ordered, lambda x: x["content"]), "; ").alias("digest"))
+
+
+def resolve_week(board_requests, groups, programs) -> DataFrame:
+    """Per request: its program (own, else its group's; only known ones) and the week it means."""
+    req = board_requests.dropDuplicates(["request_seq"]).select("request_seq", "program_id", "group_id", "week_number")
+    p = programs.select(F.col("id").alias("_pid"), "max_weeks", "current_week").dropDuplicates(["_pid"])
+    g = groups.select(F.col("id").alias("group_id"), F.col("program_id").alias("_gprog")).dropDuplicates(["group_id"])
+    known = p.select(F.col("_pid").alias("_known"))
+    r = lookup_join(req, g, "group_id", "left")
+    r = r.join(known, r["program_id"] == known["_known"], "left").withColumnRenamed("_known", "_own")
+    r = r.join(known, r["_gprog"] == known["_known"], "left").withColumnRenamed("_known", "_via_group")
+    r = r.withColumn("_prog", F.coalesce("_own", "_via_group"))
+    r = r.join(p, r["_prog"] == p["_pid"], "left")
+    m = weeks_of(F.col("max_weeks"))
+    week = F.when(F.col("_prog").isNull(), F.lit(None)).when(F.col("week_number").between(F.lit(1), m),
+                                                              F.col("week_number")) \
+        .otherwise(current_of(F.col("current_week")))
+    return r.select("request_seq", F.col("_prog").alias("program_id"), week.cast("int").alias("resolved_week"))
+
+
+def filter_students(students, memberships, groups, q: str | None = "ma", ability: str | None = "bz",
+                    group: str | None = None) -> DataFrame:
+    """Students passing the text, ability and group tests (an empty test passes everyone)."""
+    d = student_directory(students, memberships, groups).select("student_id", "group_id")
+    s = students.select(F.col("id").alias("student_id"), "name", "ability_level", "contact_email",
+                        "emergency_contact", "emergency_phone").join(d, "student_id", "left")
+    s = s.withColumn("group_id", F.coalesce("group_id", F.lit("")))
+    cond = F.lit(True)
+    if q:
+        text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("None")) for c in
+                                          ["name", "contact_email", "emergency_contact", "emergency_phone"]]))
+        cond = cond & text.contains(q.lower())
+    if ability:
+        cond = cond & F.lower(F.coalesce("ability_level", F.lit(""))).contains(ability.lower())
+    if group:
+        cond = cond & (F.col("group_id") == group)
+    return s.filter(cond).select("student_id", "name", "ability_level", "group_id")
+
+
+def search_students(students, memberships, groups, query: str = "ri", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Students whose name contains the query (any case) or whose id contains it as given."""
+    from ..functions.dates import age_calendar
+    term = (query or "").strip()
+    d = student_directory(students, memberships, groups)
+    if len(term) < 2:
+        return d.limit(0).select("student_id", "name", "ability_level", F.lit(None).cast("int").alias("age"),
+                                 "group_name")
+    s = students.select(F.col("id").alias("student_id"), "birth_date")
+    hits = d.join(s, "student_id").filter(F.lower(F.coalesce("name", F.lit(""))).contains(term.lower())
+                                          | F.col("student_id").contains(query))
+    return hits.select("student_id", "name", "ability_level", age_calendar("birth_date", as_of).alias("age"),
+                       "group_name")
+
+
+def sort_table(df: DataFrame, column: str, ascending: bool, numeric: bool, id_col: str = "id",
+               label: str | None = None) -> DataFrame:
+    """Position of every row when sorted on ``column`` numerically or by Unicode root collation."""
+    if numeric:
+        value = strip_ws(F.col(column)).try_cast("double")
+        order = [value.isNull(), value.asc() if ascending else value.desc()]
+    else:
+        value = F.collate(F.col(column), "UNICODE")
+        order = [value.asc_nulls_first() if ascending else value.desc_nulls_last()]
+    ranked = rank_within(df.select(F.col(id_col).alias("student_id"), F.col(column)), [],
+                         order + [F.col("student_id")], out="position")
+    name = label or f"{column} {'asc' if ascending else 'desc'} {'numeric' if numeric else 'locale'}"
+    return ranked.select(F.lit(name).alias("sort_case"), F.col("position").cast("int"), "student_id")
+
+
+ORPHAN_CHECKS = [
+    ("students", "program_id", "programs", "id"),
+    ("lesson_groups", "program_id", "programs", "id"),
+    ("memberships", "student_id", "students", "id"),
+    ("movements", "student_id", "students", "id"),
+    ("student_notes", "student_id", "students", "id"),
+    ("memberships", "group_id", "lesson_groups", "id"),
+    ("weekly_names", "group_id", "lesson_groups", "id"),
+    ("weekly_instructors", "group_id", "lesson_groups", "id"),
+    ("movements", "from_group_id", "lesson_groups", "id"),
+    ("movements", "to_group_id", "lesson_groups", "id"),
+    ("weekly_instructors", "instructor_id", "staff", "id"),
+    ("movements", "moved_by_id", "staff", "id"),
+]
+
+REPEAT_CHECKS = [("weekly_names", ["group_id", "week_number"]),
+                 ("weekly_instructors", ["group_id", "week_number"])]
+
+
+def audit_constraints(tables: dict) -> DataFrame:
+    """Orphan references and repeated unique keys, one row per check and offending value."""
+    parts = []
+    for table, column, target, key in ORPHAN_CHECKS:
+        ref = tables[target].select(F.col(key).cast("string").alias("_v")).distinct()
+        vals = tables[table].select(F.col(column).cast("string").alias("_v")).filter(F.col("_v").isNotNull())
+        bad = vals.join(ref, "_v", "left_anti").groupBy("_v").agg(F.count(F.lit(1)).alias("occurrences"))
+        parts.append(bad.select(F.lit(f"{table}.{column}").alias("check_name"), F.col("_v").alias("value"),
+                                F.lit("orphan").alias("problem"), "occurrences"))
+    for table, cols in REPEAT_CHECKS:
+        rep = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences")).filter("occurrences > 1")
+        parts.append(rep.select(F.lit(f"{table}.{'+'.join(cols)}").alias("check_name"),
+                                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("value"),
+                                F.lit("repeated").alias("problem"), "occurrences"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("occurrences", F.col("occurrences").cast("bigint"))

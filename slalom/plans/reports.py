@@ -339,3 +339,118 @@ SELECT d.program_id,
   g.id AS group_id, g.name AS group_name, occ.occupancy
 FROM d LEFT JOIN lesson_groups g ON g.program_id = d.program_id LEFT JOIN occ ON occ.group_id = g.id
 """
+
+
+def resolve_week(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return r.resolve_week(t.board_requests, t.lesson_groups, t.programs)
+
+
+def filter_students(spark: SparkSession, base: str, q: str | None = "ma", ability: str | None = "bz",
+                    group: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return r.filter_students(t.students, t.memberships, t.lesson_groups, q, ability, group)
+
+
+def search_students(spark: SparkSession, base: str, query: str = "ri", as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, base)
+    return r.search_students(t.students, t.memberships, t.lesson_groups, query, as_of)
+
+
+def sort_table(spark: SparkSession, base: str) -> DataFrame:
+    """Students sorted by emergency phone (ascending, numeric) and by name (descending, locale)."""
+    s = Tables(spark, base).students
+    return r.sort_table(s, "emergency_phone", True, True).unionByName(r.sort_table(s, "name", False, False))
+
+
+def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    from ..tables import ROSTER_TABLES
+    return r.audit_constraints({name: getattr(t, name) for name in ROSTER_TABLES})
+
+
+def export_group_sheets(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None,
+                        stamp=None) -> DataFrame:
+    """Roster lines of every non-empty group; with ``out`` the sheets and summary are written."""
+    from ..operators import exports as ex
+    t = Tables(spark, base)
+    lines = ex.group_sheet_lines(t.programs, t.lesson_groups, t.memberships, t.students, t.student_notes, as_of)
+    if out:
+        import datetime as _dt
+        summary = ex.export_summary(t.lesson_groups, t.memberships, t.students)
+        ex.write_group_sheets(lines, summary, t.programs, out, stamp or _dt.datetime.now())
+    return lines
+
+
+def export_program_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One JSON document per program; with ``out`` written as JSON lines."""
+    from ..operators import exports as ex
+    t = Tables(spark, base)
+    docs = ex.program_documents(t.programs, t.lesson_groups, t.memberships, t.students, t.student_notes)
+    if out:
+        docs.select("doc").write.mode("errorifexists").text(out)
+    return docs
+
+
+RESOLVE_WEEK_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_seq) request_seq, program_id, group_id, week_number FROM board_requests),
+p AS (SELECT id, any_value(max_weeks) AS max_weeks, any_value(current_week) AS current_week FROM programs GROUP BY id),
+x AS (SELECT r.*, coalesce(po.id, pg.id) AS prog FROM r
+      LEFT JOIN (SELECT id, any_value(program_id) AS program_id FROM lesson_groups GROUP BY id) g ON g.id = r.group_id
+      LEFT JOIN p po ON po.id = r.program_id LEFT JOIN p pg ON pg.id = g.program_id)
+SELECT x.request_seq, x.prog AS program_id,
+  CAST(CASE WHEN x.prog IS NULL THEN NULL
+            WHEN x.week_number BETWEEN 1 AND coalesce(p.max_weeks, 6) THEN x.week_number
+            ELSE coalesce(p.current_week, 1) END AS INTEGER) AS resolved_week
+FROM x LEFT JOIN p ON p.id = x.prog
+"""
+
+FILTER_STUDENTS_SQL = f"""
+WITH d AS ({STUDENT_DIRECTORY_SQL})
+SELECT s.id AS student_id, s.name, s.ability_level, coalesce(d.group_id, '') AS group_id
+FROM students s JOIN d ON d.student_id = s.id
+WHERE strpos(lower(coalesce(s.name, 'None') || ' ' || coalesce(s.contact_email, 'None') || ' ' ||
+                   coalesce(s.emergency_contact, 'None') || ' ' || coalesce(s.emergency_phone, 'None')), 'ma') > 0
+  AND strpos(lower(coalesce(s.ability_level, '')), 'bz') > 0
+"""
+
+SEARCH_STUDENTS_SQL = f"""
+WITH d AS ({STUDENT_DIRECTORY_SQL})
+SELECT d.student_id, d.name, d.ability_level,
+  CAST(year(DATE '2025-09-01') - year(s.birth_date)
+       - CASE WHEN 9 < month(s.birth_date) OR (9 = month(s.birth_date) AND 1 < day(s.birth_date)) THEN 1 ELSE 0 END
+       AS INTEGER) AS age, d.group_name
+FROM d JOIN students s ON s.id = d.student_id
+WHERE strpos(lower(coalesce(d.name, '')), 'ri') > 0 OR strpos(d.student_id, 'ri') > 0
+"""
+
+AUDIT_CONSTRAINTS_SQL = " UNION ALL ".join(
+    [f"""SELECT '{t}.{c}' AS check_name, CAST({c} AS VARCHAR) AS value, 'orphan' AS problem, count(*) AS occurrences
+         FROM {t} WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN
+           (SELECT CAST({k} AS VARCHAR) FROM {tt} WHERE {k} IS NOT NULL) GROUP BY {c}"""
+     for t, c, tt, k in r.ORPHAN_CHECKS] +
+    [f"""SELECT '{t}.group_id+week_number', CAST(group_id AS VARCHAR) || '|' || CAST(week_number AS VARCHAR),
+         'repeated', count(*) FROM {t} GROUP BY group_id, week_number HAVING count(*) > 1"""
+     for t, _ in r.REPEAT_CHECKS])
+
+EXPORT_GROUP_SHEETS_SQL = r"""
+WITH firsts AS (
+  SELECT group_id, student_id, arg_min((joined_at, id), (joined_at IS NULL, joined_at, id)) AS f
+  FROM memberships WHERE is_active AND student_id IN (SELECT id FROM students) GROUP BY ALL),
+lines AS (
+  SELECT f.*, g.program_id, g.name AS group_name,
+    row_number() OVER (PARTITION BY f.group_id ORDER BY f.f[1] ASC NULLS LAST, f.f[2]) AS line_no
+  FROM firsts f JOIN lesson_groups g ON g.id = f.group_id),
+digest AS (SELECT student_id, string_agg(content, '; ' ORDER BY created_at ASC NULLS FIRST, id) AS d
+           FROM student_notes GROUP BY student_id)
+SELECT l.program_id,
+  regexp_replace(substr(l.group_id || ' ' || coalesce(l.group_name, ''), 1, 31), '[^\p{L}\p{N} _\-]', '_', 'g') AS sheet,
+  CAST(l.line_no AS INTEGER) AS line_no, s.customer_id, s.name,
+  coalesce(CAST(floor(date_diff('day', s.birth_date, DATE '2025-09-01') / 365) AS INTEGER), 0) AS age,
+  coalesce(CASE regexp_replace(string_split(s.ability_level, '-')[-1], '^\s+|\s+$', '', 'g')
+      WHEN 'FT' THEN 'First Time' WHEN 'BZ1' THEN 'Beginner 1' WHEN 'BZ2' THEN 'Beginner 2'
+      WHEN 'NZ' THEN 'Novice' WHEN 'IZ1' THEN 'Blue Intermediate' WHEN 'IZ2' THEN 'Red Intermediate'
+      WHEN 'AZ' THEN 'Advanced' END, 'Unknown') AS ability,
+  s.emergency_contact, s.emergency_phone, coalesce(dg.d, '') AS notes
+FROM lines l JOIN students s ON s.id = l.student_id LEFT JOIN digest dg ON dg.student_id = l.student_id
+"""

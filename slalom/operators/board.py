@@ -26,7 +26,7 @@ from ..session import checkpoint_root, ship_package
 from .changes import requests_of
 from .graph import connected_components
 from .joins import lookup_join
-from .matching import arrow_ready
+from .ordered import map_components
 
 MEMBERSHIP_KINDS = ["move", "bulk_move", "logged_move", "add_member", "remove_member"]
 
@@ -74,20 +74,25 @@ def _request_keys(req: DataFrame, mode: str) -> DataFrame:
 
 
 def _membership_keys(rows: DataFrame, mode: str) -> DataFrame:
+    """Keys of the requested students' memberships.
+
+    A membership always belongs with its student.  It ties to its group only
+    when that group (and week) is the target of a move or bulk move, because
+    only those groups' counts are read; ``rows.linked`` says so.
+    """
+    node = F.concat(F.lit("m"), F.col("id"))
     if mode == "week":
-        exprs = [F.concat_ws("|", F.lit("s"), "student_id", _wk(F.col("week_number"))),
-                 F.concat_ws("|", F.lit("g"), "group_id", _wk(F.col("week_number")))]
+        own = F.concat_ws("|", F.lit("s"), "student_id", _wk(F.col("week_number")))
+        group = F.concat_ws("|", F.lit("g"), "group_id", _wk(F.col("week_number")))
     elif mode == "pair":
-        exprs = [F.concat_ws("|", F.lit("p"), "student_id", "group_id")]
+        own, group = F.concat_ws("|", F.lit("p"), "student_id", "group_id"), None
     elif mode == "student":
-        exprs = [F.concat_ws("|", F.lit("s"), "student_id")]
+        own, group = F.concat_ws("|", F.lit("s"), "student_id"), None
     else:
-        exprs = [F.concat_ws("|", F.lit("s"), "student_id"), F.concat_ws("|", F.lit("g"), "group_id")]
-    node = F.concat(F.lit("m"), F.col("id"))
-    parts = [rows.select(node.alias("node"), e.alias("key")) for e in exprs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        own, group = F.concat_ws("|", F.lit("s"), "student_id"), F.concat_ws("|", F.lit("g"), "group_id")
+    out = rows.select(node.alias("node"), own.alias("key"))
+    if group is not None:
+        out = out.unionByName(rows.filter(F.col("linked")).select(node.alias("node"), group.alias("key")))
     return out.filter(F.col("key").isNotNull())
 
 
@@ -114,33 +119,27 @@ def _same(a, b) -> bool:
     return (a is None and b is None) or (a is not None and b is not None and a == b)
 
 
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
 def _row_id(request_seq, student, pos) -> str:
     return "mv-" + hashlib.md5(f"{request_seq}|{student}|{pos}".encode()).hexdigest()
 
 
-def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's requests in order; emit outcomes and changed memberships."""
+def _int(v):
+    return None if v is None else int(v)
+
+
+def replay_board(records: list[dict]) -> list[dict]:
+    """Apply one component's requests in order; return outcomes and changed memberships."""
     rows: dict = {}
     by_student = defaultdict(set)
     counts: dict = {}
-    for r in pdf[pdf["row_kind"] == "cnt"].to_dict("records"):
-        counts[(r["c_group"], _none(r["c_week"]))] = int(r["c_count"])
-    for r in pdf[pdf["row_kind"] == "mem"].to_dict("records"):
-        rows[r["m_id"]] = {"id": r["m_id"], "student_id": r["m_student"], "group_id": r["m_group"],
-                           "week_number": _none(r["m_week"]), "joined_at": _none(r["m_joined"]),
-                           "left_at": _none(r["m_left"]), "is_active": True, "changed": False}
-        by_student[r["m_student"]].add(r["m_id"])
+    for r in records:
+        if r["row_kind"] == "cnt":
+            counts[(r["c_group"], _int(r["c_week"]))] = int(r["c_count"])
+        elif r["row_kind"] == "mem":
+            rows[r["m_id"]] = {"id": r["m_id"], "student_id": r["m_student"], "group_id": r["m_group"],
+                               "week_number": _int(r["m_week"]), "joined_at": r["m_joined"],
+                               "left_at": r["m_left"], "is_active": True, "changed": False}
+            by_student[r["m_student"]].add(r["m_id"])
 
     def close(rid, at):
         row = rows[rid]
@@ -174,16 +173,15 @@ def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
         open_row(_row_id(seq, student, pos), student, group, week, at)
 
     out = []
-    reqs = pdf[pdf["row_kind"] == "req"].sort_values("request_seq").to_dict("records")
+    reqs = sorted((r for r in records if r["row_kind"] == "req"), key=lambda r: r["request_seq"])
     for q in reqs:
         seq, kind = int(q["request_seq"]), q["kind"]
         ids = list(q["student_ids"]) if q["student_ids"] is not None else []
         known = list(q["s_known"]) if q["s_known"] is not None else []
         progs = list(q["s_progs"]) if q["s_progs"] is not None else []
-        group, week, at = _none(q["group_id"]), _none(q["week_number"]), _none(q["requested_at"])
-        week = int(week) if week is not None else None
-        limit = _none(q["max_size"])
-        limit = int(limit) if limit not in (None, 0) else None
+        group, week, at = q["group_id"], _int(q["week_number"]), q["requested_at"]
+        limit = _int(q["max_size"])
+        limit = limit if limit not in (None, 0) else None
         rec = {"row_kind": "outcome", "request_seq": seq, "kind": kind, "moved": 0, "closed": None}
         first = ids[0] if ids else None
         if kind == "move":
@@ -191,7 +189,7 @@ def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
                 outcome = "missing"
             elif first is None or not known or not known[0] or not q["g_known"]:
                 outcome = "unknown"
-            elif not _same(_none(progs[0]), _none(q["g_prog"])):
+            elif not _same(progs[0], q["g_prog"]):
                 outcome = "other_program"
             elif limit is not None and counts.get((group, week), 0) >= limit:
                 outcome = "full"
@@ -208,7 +206,7 @@ def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 moved = 0
                 for pos, sid in enumerate(ids):
-                    if sid is None or not known[pos] or not _same(_none(progs[pos]), _none(q["g_prog"])):
+                    if sid is None or not known[pos] or not _same(progs[pos], q["g_prog"]):
                         continue
                     move_one(seq, sid, group, week, at, pos)
                     moved += 1
@@ -229,7 +227,7 @@ def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
                 close(rid, at)
             outcome = "removed" if hit else "absent"
         else:
-            source = _none(q["from_group_id"])
+            source = q["from_group_id"]
             closed = False
             if source is not None and first is not None:
                 for rid in active_of(first, lambda r: r["group_id"] == source):
@@ -239,15 +237,13 @@ def replay_board(pdf: pd.DataFrame) -> pd.DataFrame:
                 open_row(_row_id(seq, first, 0), first, group, None, at)
             outcome = "logged"
             rec.update(closed=closed, student_id=first, from_group_id=source, to_group_id=group,
-                       moved_by_id=_none(q["requested_by"]), reason=_none(q["text_value"]), moved_at=at)
+                       moved_by_id=_int(q["requested_by"]), reason=q["text_value"], moved_at=at)
         rec["outcome"] = outcome
         out.append(rec)
     for row in rows.values():
         if row["changed"]:
             out.append({"row_kind": "row", **{k: v for k, v in row.items() if k != "changed"}})
-    frame = pd.DataFrame(out, columns=[f.name for f in REPLAY_OUT.fields])
-    frame = arrow_ready(frame, []) if len(frame) else frame
-    return frame
+    return out
 
 
 def replay_requests(board_requests: DataFrame, memberships: DataFrame, students: DataFrame,
@@ -264,7 +260,17 @@ def replay_requests(board_requests: DataFrame, memberships: DataFrame, students:
     req = prepared_requests(board_requests, kinds, students, groups).checkpoint(eager=True)
     requested = req.select(F.explode("student_ids").alias("student_id")).distinct()
     live = memberships.filter(F.col("is_active") == F.lit(True)).join(requested, "student_id", "left_semi")
-    comps = connected_components(_request_keys(req, mode).unionByName(_membership_keys(live, mode)))
+    targets_all = req.filter(F.col("kind").isin("move", "bulk_move") & F.col("group_id").isNotNull()) \
+        .select(F.col("group_id").alias("_tg"), F.col("week_number").alias("_tw")).distinct()
+    if mode == "week":
+        cond = (live["group_id"] == targets_all["_tg"]) & live["week_number"].eqNullSafe(targets_all["_tw"])
+        flags = targets_all
+    else:
+        flags = targets_all.select("_tg").distinct()
+        cond = live["group_id"] == flags["_tg"]
+    linked = live.join(flags.withColumn("linked", F.lit(True)), cond, "left") \
+        .withColumn("linked", F.coalesce("linked", F.lit(False))).select(*live.columns, "linked")
+    comps = connected_components(_request_keys(req, mode).unionByName(_membership_keys(linked, mode)))
     req_c = req.join(comps.filter(F.col("node").startswith("q"))
                      .select(F.expr("CAST(substring(node, 2) AS BIGINT)").alias("request_seq"), "component"),
                      "request_seq")
@@ -299,7 +305,8 @@ def replay_requests(board_requests: DataFrame, memberships: DataFrame, students:
                                     "m_joined": F.col("joined_at"), "m_left": F.col("left_at")})
     cnt_part = shape(counts, "cnt", {n: F.col(n) for n in ["c_group", "c_week", "c_count"]})
     work = req_part.unionByName(mem_part).unionByName(cnt_part)
-    replayed = work.groupBy("component").applyInPandas(replay_board, REPLAY_OUT).checkpoint(eager=True)
+    replayed = map_components(work, "component", ["row_kind", "request_seq"], replay_board,
+                              REPLAY_OUT).checkpoint(eager=True)
     outcomes = replayed.filter(F.col("row_kind") == "outcome").drop("row_kind")
     changed = replayed.filter(F.col("row_kind") == "row").select(*memberships.columns)
     new_memberships = memberships.join(changed.select("id"), "id", "left_anti").unionByName(changed)

@@ -229,7 +229,7 @@ WITH starts AS (
                                      '^\d{1,2}/\d{1,2}/\d{4}$')
                   THEN try_strptime(regexp_replace(string_split(inv, ':')[-1], '^\s+|\s+$', '', 'g'),
                                     '%d/%m/%Y')::DATE END, DATE '2025-09-01') AS program_start
-  FROM (SELECT source_file, arg_min(InventoryDate, ingest_seq) AS inv FROM booking_export GROUP BY 1))
+  FROM (SELECT source_file, arg_min_null(InventoryDate, ingest_seq) AS inv FROM booking_export GROUP BY 1))
 SELECT ingest_seq,
   CASE WHEN regexp_matches(BirthDate, '^\d{1,2}-[A-Za-z]{3}-\d{2}$')
        THEN try_strptime(BirthDate, '%d-%b-%y')::DATE END AS birth_date,

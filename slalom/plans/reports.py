@@ -131,10 +131,10 @@ LATERAL (SELECT unnest(range(1, coalesce(p.max_weeks, 6) + 1)) AS w)
 
 WEEKLY_BOARD_SQL = f"""
 WITH gw AS ({_GROUP_WEEKS}),
-names AS (SELECT group_id, week_number, arg_max(name, (created_at, name)) AS weekly_name
+names AS (SELECT group_id, week_number, arg_max_null(name, (created_at IS NOT NULL, created_at, name IS NOT NULL, name)) AS weekly_name
           FROM weekly_names GROUP BY ALL),
 instr AS (SELECT group_id, week_number,
-                 arg_max(instructor_id, (assigned_at, CASE WHEN instructor_id IS NULL THEN 1 ELSE 0 END,
+                 arg_max_null(instructor_id, (assigned_at IS NOT NULL, assigned_at, instructor_id IS NULL,
                                          -instructor_id)) AS instructor_id
           FROM weekly_instructors GROUP BY ALL),
 mem AS (SELECT group_id, week_number, list_sort(list(DISTINCT student_id)) AS members
@@ -170,7 +170,7 @@ FROM memberships m JOIN students s ON s.id = m.student_id WHERE m.is_active
 """
 
 _FIRST_GROUP = """
-SELECT student_id, arg_min((group_id, group_name, group_program_id),
+SELECT student_id, arg_min_null((group_id, group_name, group_program_id),
                            (joined_at IS NULL, joined_at, id)) AS g
 FROM (SELECT m.*, g.name AS group_name, g.program_id AS group_program_id
       FROM memberships m JOIN lesson_groups g ON g.id = m.group_id WHERE m.is_active)
@@ -200,10 +200,11 @@ WHERE g.program_id IN (SELECT id FROM programs WHERE active)
 
 STUDENT_HISTORY_SQL = """
 WITH latest AS (
-  SELECT student_id, week_number, arg_max((m.group_id, g.name), (joined_at, m.id)) AS x
+  SELECT student_id, week_number,
+    arg_max_null((m.group_id, g.name), (joined_at IS NOT NULL, joined_at, m.id IS NOT NULL, m.id)) AS x
   FROM memberships m JOIN lesson_groups g ON g.id = m.group_id
   WHERE m.is_active AND m.week_number IS NOT NULL GROUP BY ALL),
-names AS (SELECT group_id, week_number, arg_max(name, (created_at, name)) AS weekly_name
+names AS (SELECT group_id, week_number, arg_max_null(name, (created_at IS NOT NULL, created_at, name IS NOT NULL, name)) AS weekly_name
           FROM weekly_names GROUP BY ALL)
 SELECT l.student_id, l.week_number, l.x[1] AS group_id, coalesce(n.weekly_name, l.x[2]) AS group_name
 FROM latest l LEFT JOIN names n ON n.group_id = l.x[1] AND n.week_number = l.week_number
@@ -435,7 +436,7 @@ AUDIT_CONSTRAINTS_SQL = " UNION ALL ".join(
 
 EXPORT_GROUP_SHEETS_SQL = r"""
 WITH firsts AS (
-  SELECT group_id, student_id, arg_min((joined_at, id), (joined_at IS NULL, joined_at, id)) AS f
+  SELECT group_id, student_id, arg_min_null((joined_at, id), (joined_at IS NULL, joined_at, id)) AS f
   FROM memberships WHERE is_active AND student_id IN (SELECT id FROM students) GROUP BY ALL),
 lines AS (
   SELECT f.*, g.program_id, g.name AS group_name,

@@ -124,7 +124,7 @@ FROM h JOIN g ON g.file_name = h.file_name AND g.sheet_name = h.sheet_name AND g
 
 WORKBOOK_INVENTORY_SQL = f"""
 WITH g AS {_SHEETS}
-SELECT file_name, sheet_name, arg_min(cells, row_no) AS columns, count(*) - 1 AS rows,
+SELECT file_name, sheet_name, arg_min_null(cells, row_no) AS columns, count(*) - 1 AS rows,
   (SELECT count(DISTINCT sheet_name) FROM g g2 WHERE g2.file_name = g.file_name) AS sheets
 FROM g GROUP BY file_name, sheet_name
 """

@@ -80,7 +80,7 @@ WITH starts AS (
                        THEN try_strptime(regexp_replace(string_split(inv, ':')[-1], '^\s+|\s+$', '', 'g'),
                                          '%d/%m/%Y')::DATE END,
                   DATE '2025-09-01') AS program_start
-  FROM (SELECT source_file, arg_min(InventoryDate, ingest_seq) AS inv
+  FROM (SELECT source_file, arg_min_null(InventoryDate, ingest_seq) AS inv
         FROM booking_export GROUP BY source_file)
 ), staged AS (
   SELECT b.*,

@@ -1,8 +1,8 @@
 """Date parsing, ages and week arithmetic.
 
-Dates are parsed by matching their shape with a regular expression, pulling out
-year, month and day, and validating the result with ``try_to_date``; impossible
-dates (31 February) and unknown text give null instead of an error.  "Now" is
+Dates are parsed with ``try_to_date`` patterns, which reject impossible dates
+(31 February) and trailing text; only spreadsheet serials and dates followed by
+a time need a regular expression to recognise their shape.  "Now" is
 always an explicit ``as_of`` argument.
 """
 
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from .text import col, strip_ws
 
-# English month abbreviations, matched in any case.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 # Spreadsheet serial day 0.
 SERIAL_EPOCH = "1899-12-30"
 
@@ -35,47 +32,19 @@ def as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
-def _month_number(text: Column) -> Column:
-    pairs = []
-    for i, m in enumerate(MONTHS, start=1):
-        pairs += [F.lit(m), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(text))
-
-
-def make_date(y: Column, m: Column, d: Column) -> Column:
-    """A validated date from integer parts, null when the day does not exist."""
-    text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    ok = y.isNotNull() & m.isNotNull() & d.isNotNull() & (y >= 1)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
-def two_digit_year(yy: Column) -> Column:
-    year = yy + 2000
-    return F.when(year > TWO_DIGIT_PIVOT, year - 100).otherwise(year)
-
-
-def _short_month_date(c: Column, pattern: str, two_digit: bool) -> Column:
-    matched = c.rlike(pattern)
-    day = _part(c, pattern, 1)
-    month = _month_number(F.regexp_extract(c, pattern, 2))
-    year = _part(c, pattern, 3)
-    if two_digit:
-        year = two_digit_year(year)
-    return F.when(matched, make_date(year, month, day))
+def _pivot(d: Column) -> Column:
+    """Two-digit years parse as 20yy; those later than the pivot year move back a century."""
+    return F.when(F.year(d) > TWO_DIGIT_PIVOT, F.add_months(d, -1200)).otherwise(d)
 
 
 def strict_short_date(c) -> Column:
-    """``d-MMM-yy`` only: 1-2 digit day, English month abbreviation, two-digit year."""
-    return _short_month_date(col(c), r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$", True)
+    """``d-MMM-yy`` only: 1-2 digit day, English month abbreviation (any case), two-digit year."""
+    return _pivot(F.try_to_date(col(c), "d-MMM-yy"))
 
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
-_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# A date with an optional time of day after it; group 1 is the date part.
+_ISO = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+# A spreadsheet serial: up to five integer digits, optional fraction; group 1 is the day count.
 _SERIAL = r"^(\d{1,5})(?:\.\d*)?$"
 
 
@@ -85,28 +54,21 @@ def loose_date(c) -> Column:
     A number of up to five integer digits is a spreadsheet serial (day 0 is
     null); otherwise the first format that parses wins: ISO date (optionally with
     a time), yyyyMMdd, month-first M/d/yyyy, day-first d/M/yyyy, d-MMM-yy,
-    d-MMM-yyyy.
+    d-MMM-yyyy.  Impossible dates and other text give null.
     """
     v = strip_ws(col(c))
-    serial = _part(v, _SERIAL, 1)
-    serial_date = F.when(v.rlike(_SERIAL) & (serial > 0),
-                         F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
-    iso = F.when(v.rlike(_ISO), make_date(_part(v, _ISO, 1), _part(v, _ISO, 2), _part(v, _ISO, 3)))
-    compact = F.when(v.rlike(_COMPACT),
-                     make_date(_part(v, _COMPACT, 1), _part(v, _COMPACT, 2), _part(v, _COMPACT, 3)))
-    a, b, y = _part(v, _SLASHED, 1), _part(v, _SLASHED, 2), _part(v, _SLASHED, 3)
-    slashed = F.when(v.rlike(_SLASHED), F.coalesce(make_date(y, a, b), make_date(y, b, a)))
-    short = _short_month_date(v, r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$", True)
-    long_ = _short_month_date(v, r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$", False)
-    return F.when(v.rlike(_SERIAL), serial_date).otherwise(
-        F.coalesce(iso, compact, slashed, short, long_))
+    serial = F.nullif(F.regexp_extract(v, _SERIAL, 1), F.lit("")).try_cast("int")
+    iso = F.nullif(F.regexp_extract(v, _ISO, 1), F.lit(""))
+    parsed = F.coalesce(F.try_to_date(iso, "yyyy-M-d"), F.try_to_date(v, "yyyyMMdd"),
+                        F.try_to_date(v, "M/d/yyyy"), F.try_to_date(v, "d/M/yyyy"),
+                        _pivot(F.try_to_date(v, "d-MMM-yy")), F.try_to_date(v, "d-MMM-yyyy"))
+    serial_date = F.when(serial > 0, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
+    return F.when(serial.isNotNull(), serial_date).otherwise(parsed)
 
 
 def day_first_date(c) -> Column:
     """``d/M/yyyy`` with 1-2 digit day and month, after trimming."""
-    v = strip_ws(col(c))
-    pat = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-    return F.when(v.rlike(pat), make_date(_part(v, pat, 3), _part(v, pat, 2), _part(v, pat, 1)))
+    return F.try_to_date(strip_ws(col(c)), "d/M/yyyy")
 
 
 def inventory_start(c) -> Column:

@@ -64,17 +64,32 @@ SCHEMAS: dict[str, T.StructType] = {
 ROSTER_TABLES = ["programs", "students", "lesson_groups", "memberships", "weekly_names",
                  "weekly_instructors", "movements", "student_notes", "staff"]
 
+# Row tables whose per-row work (cleaning, parsing) is worth spreading over all
+# cores when the files arrive in fewer splits than the session can run at once.
+SPREAD_TABLES = {"booking_export", "export_cells"}
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin over the session's parallelism when the scan yields fewer splits.
+
+    A large input normally arrives in many splits and is left alone; a file
+    stored as one row group would otherwise put all row-wise work in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of a folder with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 class Tables:

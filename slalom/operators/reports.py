@@ -452,3 +452,34 @@ def audit_constraints(tables: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("occurrences", F.col("occurrences").cast("bigint"))
+
+
+def capacity_alerts(groups, memberships) -> DataFrame:
+    """Students beyond each group's size limit per week, in joining order.
+
+    Members of a (group, week) are ranked by joined_at (nulls last), then
+    membership id; ranks above the group's ``max_size`` (when set) are reported.
+    """
+    limits = groups.filter(F.coalesce(F.col("max_size"), F.lit(0)) > 0) \
+        .select(F.col("id").alias("group_id"), "max_size")
+    act = lookup_join(active_memberships(memberships).filter(F.col("week_number").isNotNull()), limits,
+                      "group_id", "inner")
+    ranked = rank_within(act, ["group_id", "week_number"],
+                         [F.col("joined_at").asc_nulls_last(), F.col("id")], out="position")
+    return ranked.filter(F.col("position") > F.col("max_size")).select(
+        "group_id", "week_number", F.col("max_size").cast("int"), F.col("position").cast("int"),
+        F.col("id").alias("membership_id"), "student_id")
+
+
+def instructor_week_load(weekly_instructors, staff, memberships) -> DataFrame:
+    """Per instructor and week: groups assigned by the weekly overlay and active students in them."""
+    assigned = latest_overlay_instructors(weekly_instructors).filter(F.col("instructor_id").isNotNull())
+    counts = active_memberships(memberships).filter(F.col("week_number").isNotNull()) \
+        .groupBy("group_id", "week_number").agg(F.count(F.lit(1)).alias("_n"))
+    load = assigned.join(counts, ["group_id", "week_number"], "left") \
+        .groupBy("instructor_id", "week_number").agg(F.count(F.lit(1)).alias("groups"),
+                                                     F.sum(F.coalesce("_n", F.lit(0))).alias("students"))
+    users = staff.select(F.col("id").alias("instructor_id"), "username")
+    return lookup_join(load, users, "instructor_id", "left").select(
+        "instructor_id", "username", "week_number", F.col("groups").cast("bigint"),
+        F.col("students").cast("bigint"))

@@ -455,3 +455,42 @@ SELECT l.program_id,
   s.emergency_contact, s.emergency_phone, coalesce(dg.d, '') AS notes
 FROM lines l JOIN students s ON s.id = l.student_id LEFT JOIN digest dg ON dg.student_id = l.student_id
 """
+
+
+def capacity_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Students beyond their group's size limit in each week."""
+    t = Tables(spark, base)
+    return r.capacity_alerts(t.lesson_groups, t.memberships)
+
+
+def instructor_week_load(spark: SparkSession, base: str) -> DataFrame:
+    """Groups and active students per instructor and week."""
+    t = Tables(spark, base)
+    return r.instructor_week_load(t.weekly_instructors, t.staff, t.memberships)
+
+
+CAPACITY_ALERTS_SQL = """
+SELECT group_id, week_number, CAST(max_size AS INTEGER) AS max_size, CAST(position AS INTEGER) AS position,
+  membership_id, student_id
+FROM (SELECT m.group_id, m.week_number, g.max_size, m.id AS membership_id, m.student_id,
+        row_number() OVER (PARTITION BY m.group_id, m.week_number ORDER BY m.joined_at ASC NULLS LAST, m.id)
+          AS position
+      FROM memberships m JOIN lesson_groups g ON g.id = m.group_id
+      WHERE m.is_active AND m.week_number IS NOT NULL AND coalesce(g.max_size, 0) > 0)
+WHERE position > max_size
+"""
+
+INSTRUCTOR_WEEK_LOAD_SQL = """
+WITH a AS (SELECT group_id, week_number,
+             arg_max_null(instructor_id, (assigned_at IS NOT NULL, assigned_at, instructor_id IS NULL,
+                                          -instructor_id)) AS instructor_id
+           FROM weekly_instructors GROUP BY ALL),
+c AS (SELECT group_id, week_number, count(*) AS n FROM memberships
+      WHERE is_active AND week_number IS NOT NULL GROUP BY ALL)
+SELECT a.instructor_id, s.username, a.week_number, count(*) AS groups,
+  CAST(sum(coalesce(c.n, 0)) AS BIGINT) AS students
+FROM a LEFT JOIN c ON c.group_id = a.group_id AND c.week_number = a.week_number
+LEFT JOIN staff s ON s.id = a.instructor_id
+WHERE a.instructor_id IS NOT NULL
+GROUP BY a.instructor_id, s.username, a.week_number
+"""

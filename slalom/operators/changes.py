@@ -251,3 +251,99 @@ def edit_groups(groups: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFra
         "instructor", F.when(F.col("_is").isNotNull(), F.col("_instr")).otherwise(F.col("instructor"))) \
         .select(*groups.columns)
     return outcomes, new
+
+
+def _stamp(now) -> F.Column:
+    return F.lit(now).cast("timestamp_ntz") if now else F.current_timestamp().cast("timestamp_ntz")
+
+
+def _group_id(program: str, name: str, tag) -> F.Column:
+    return F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", F.col(program), F.col(name), F.lit(str(tag)))))
+
+
+def replace_week(programs, students, groups, memberships, weekly_names, weekly_instructors, dealt,
+                 now=None) -> tuple[dict, DataFrame]:
+    """Write a weekly deal into the tables; returns ``(new_tables, refused_programs)``.
+
+    ``dealt`` holds ``(student_id, program_id, week_number, group_name, placed)``
+    from the weekly grouping.  The program's memberships of that week are
+    replaced.  In week one the program's groups are replaced as well, with the
+    memberships and overlays of the old groups; in later weeks missing groups are
+    created beside the reused ones.  Programs without students are refused.
+    """
+    stamp = _stamp(now)
+    week_of = programs.select(F.col("id").alias("program_id"),
+                              current_of(F.col("current_week")).alias("week_number")).dropDuplicates(["program_id"])
+    with_students = students.select("program_id").distinct()
+    refused = week_of.join(with_students, "program_id", "left_anti")
+    first = week_of.filter(F.col("week_number") == 1).join(with_students, "program_id", "left_semi")
+    placed = dealt.filter("placed")
+    existing = groups.select(F.col("id").alias("group_id"), "program_id", F.col("name").alias("group_name"))
+    old_first = groups.join(first.select("program_id"), "program_id", "left_semi")
+    kept_groups = groups.join(first.select("program_id"), "program_id", "left_anti")
+    reuse = existing.join(kept_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi") \
+        .dropDuplicates(["program_id", "group_name"])
+    wanted = placed.select("program_id", "week_number", "group_name").distinct()
+    matched = wanted.join(reuse, ["program_id", "group_name"], "left")
+    code = F.regexp_extract("group_name", "^(.*) Group \\d+$", 1)
+    new_groups = matched.filter(F.col("group_id").isNull()).select(
+        _group_id("program_id", "group_name", "weekly").alias("id"), "group_name", "program_id", code.alias("code"))
+    new_group_rows = new_groups.select("id", F.col("group_name").alias("name"), "program_id",
+                                       F.lit("").alias("notes"), F.col("code").alias("ability_level"),
+                                       stamp.alias("created_at"), F.lit(8).alias("max_size"),
+                                       F.lit(None).cast("string").alias("instructor"))
+    ids = matched.select("program_id", "group_name", "group_id").filter(F.col("group_id").isNotNull()) \
+        .unionByName(new_groups.select("program_id", "group_name", F.col("id").alias("group_id")))
+    new_members = placed.join(ids, ["program_id", "group_name"]).select(
+        F.concat(F.lit("wk-"), F.md5(F.concat_ws("|", "student_id", "group_id", F.col("week_number").cast("string"))))
+        .alias("id"), "student_id", "group_id", "week_number", stamp.alias("joined_at"),
+        F.lit(None).cast("timestamp_ntz").alias("left_at"), F.lit(True).alias("is_active"))
+    gone = old_first.select(F.col("id").alias("group_id"))
+    g = groups.select(F.col("id").alias("group_id"), F.col("program_id").alias("_gp"))
+    m = lookup_join(memberships, g, "group_id", "left").join(gone.withColumn("_gone", F.lit(True)), "group_id", "left")
+    m = m.join(week_of.join(with_students, "program_id", "left_semi")
+               .select(F.col("program_id").alias("_gp"), F.col("week_number").alias("_wk")), "_gp", "left")
+    stay = m.filter(F.col("_gone").isNull() & ~F.coalesce(F.col("week_number") == F.col("_wk"), F.lit(False)))
+    tables = {
+        "lesson_groups": kept_groups.unionByName(new_group_rows.select(*groups.columns)),
+        "memberships": stay.select(*memberships.columns).unionByName(new_members.select(*memberships.columns)),
+        "weekly_names": weekly_names.join(gone, "group_id", "left_anti"),
+        "weekly_instructors": weekly_instructors.join(gone, "group_id", "left_anti"),
+    }
+    return tables, refused
+
+
+def replace_groups(students, groups, memberships, weekly_names, weekly_instructors, grouped,
+                   keep_existing: bool = False, now=None) -> dict:
+    """Write a fresh first-word grouping; old groups go (with memberships and overlays) unless kept."""
+    stamp = _stamp(now)
+    programs = students.filter(F.col("program_id").isNotNull()).select("program_id").distinct()
+    tag = F.lit("kept") if keep_existing else F.lit("fresh")
+    new = grouped.select("program_id", "group_name").distinct() \
+        .withColumn("id", F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", "program_id", "group_name", tag))))
+    new_rows = new.select("id", F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
+                          F.regexp_extract("group_name", "^(.*) \\d+$", 1).alias("ability_level"),
+                          stamp.alias("created_at"), F.lit(6).alias("max_size"),
+                          F.lit(None).cast("string").alias("instructor"))
+    members = grouped.join(new, ["program_id", "group_name"]).select(
+        F.concat(F.lit("fw-"), F.md5(F.concat_ws("|", "student_id", "id"))).alias("id"), "student_id",
+        F.col("id").alias("group_id"), F.lit(None).cast("int").alias("week_number"), stamp.alias("joined_at"),
+        F.lit(None).cast("timestamp_ntz").alias("left_at"), F.lit(True).alias("is_active"))
+    if keep_existing:
+        kept, gone = groups, groups.limit(0).select(F.col("id").alias("group_id"))
+    else:
+        kept = groups.join(programs, "program_id", "left_anti")
+        gone = groups.join(programs, "program_id", "left_semi").select(F.col("id").alias("group_id"))
+    return {
+        "lesson_groups": kept.unionByName(new_rows.select(*groups.columns)),
+        "memberships": memberships.join(gone, "group_id", "left_anti").unionByName(members.select(*memberships.columns)),
+        "weekly_names": weekly_names.join(gone, "group_id", "left_anti"),
+        "weekly_instructors": weekly_instructors.join(gone, "group_id", "left_anti"),
+    }
+
+
+def created_program_rows(outcomes: DataFrame, now=None) -> DataFrame:
+    """Program rows for names whose outcome is 'created': active, week 1 of 6."""
+    return outcomes.filter(F.col("outcome") == "created").select(
+        F.col("program_id").alias("id"), "name", F.lit("").alias("description"), _stamp(now).alias("created_at"),
+        F.lit(6).alias("max_weeks"), F.lit(1).alias("current_week"), F.lit(True).alias("active"))

@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per session).
 
     Jobs with pandas functions (ordered replays, workbook parsing) need the
-    package on every executor; a zip of it is added with ``addPyFile``.
+    package on every executor; Spark sends them a zip of it.
     """
     import importlib
     import zipfile
@@ -91,8 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(importlib.import_module("slalom").__file__))
-    target = local_path(scratch_path(spark, "pyfiles")) + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="slalom-py-"), "slalom.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:

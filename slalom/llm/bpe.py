@@ -27,13 +27,13 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # The same pattern for texts of ASCII characters only, where the standard module is much faster.
 ASCII_SPLIT = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
-BLOCK_PIECES = 1 << 19
-MATRIX_CELLS = 1 << 20
+BLOCK_PIECES = 1 << 17
+MATRIX_CELLS = 1 << 18
 # A row costs its length squared; above this length a heap is faster and gives the same merges.
 LONGEST_ROW = 1024
 NO_PAIR = np.iinfo(np.int32).max
 # Distinct pieces whose ids a worker remembers from block to block.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class PairTable:

@@ -83,7 +83,7 @@ def ability_keyword(c) -> Column:
 
 def ability_tier(c) -> Column:
     """Word characters right after a final hyphen, mapped to a tier; else 'Beginner'."""
-    code = F.nullif(F.regexp_extract(col(c), r"(?U)-(\w+)$", 1), F.lit(""))
+    code = F.nullif(F.regexp_extract(col(c), r"(?U)-(\w+)\z", 1), F.lit(""))
     return F.coalesce(lookup(TIERS, code), F.lit("Beginner"))
 
 

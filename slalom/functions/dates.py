@@ -39,11 +39,12 @@ def _pivot(d: Column) -> Column:
 
 def strict_short_date(c) -> Column:
     """``d-MMM-yy`` only: 1-2 digit day, English month abbreviation (any case), two-digit year."""
-    return _pivot(F.try_to_date(col(c), "d-MMM-yy"))
+    shaped = F.when(col(c).rlike(r"^\d{1,2}-\p{L}{3}-\d{2}\z"), col(c))
+    return _pivot(F.try_to_date(shaped, "d-MMM-yy"))
 
 
 # A date with an optional time of day after it; group 1 is the date part.
-_ISO = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 # A spreadsheet serial: up to five integer digits, optional fraction; group 1 is the day count.
 _SERIAL = r"^(\d{1,5})(?:\.\d*)?$"
 
@@ -59,9 +60,9 @@ def loose_date(c) -> Column:
     v = strip_ws(col(c))
     serial = F.nullif(F.regexp_extract(v, _SERIAL, 1), F.lit("")).try_cast("int")
     iso = F.nullif(F.regexp_extract(v, _ISO, 1), F.lit(""))
-    parsed = F.coalesce(F.try_to_date(iso, "yyyy-M-d"), F.try_to_date(v, "yyyyMMdd"),
+    parsed = F.coalesce(F.try_to_date(iso, "yyyy-MM-dd"), F.try_to_date(v, "yyyyMMdd"),
                         F.try_to_date(v, "M/d/yyyy"), F.try_to_date(v, "d/M/yyyy"),
-                        _pivot(F.try_to_date(v, "d-MMM-yy")), F.try_to_date(v, "d-MMM-yyyy"))
+                        strict_short_date(v), F.try_to_date(v, "d-MMM-yyyy"))
     serial_date = F.when(serial > 0, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
     return F.when(serial.isNotNull(), serial_date).otherwise(parsed)
 

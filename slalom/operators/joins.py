@@ -1,27 +1,14 @@
-"""Join helpers that broadcast only a side whose size has been checked."""
+"""Join helper for lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A lookup side with at most this many rows is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a large table to a lookup table.
 
-    The lookup side is broadcast only after a row count shows it is small, so a
-    hot key of the large side never lands in one shuffle partition.  Otherwise a
-    shuffle join is used and adaptive execution splits skewed partitions.
+    Spark compares the lookup side's size in bytes with its broadcast threshold, before and while the query
+    runs.  A larger lookup side is shuffled, and adaptive execution splits partitions with a hot key.
     """
-    if small_enough(small, limit):
-        small = F.broadcast(small)
     return big.join(small, on, how)

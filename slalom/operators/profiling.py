@@ -79,10 +79,16 @@ def profile_grouping_columns(df: DataFrame) -> DataFrame:
 
 
 def profile_value_domains(df: DataFrame, limit: int = 20) -> DataFrame:
-    """Sorted distinct values of every column with fewer than ``limit`` distinct non-null values."""
+    """Sorted distinct values of every column with fewer than ``limit`` distinct non-null values.
+
+    A column without values has an empty list.
+    """
     cells = long_form(df, df.columns).filter(F.col("value").isNotNull()).select("column_name", "value")
     pairs = cells.distinct()
-    small = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < limit) \
+    large = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= limit) \
         .select("column_name")
-    return pairs.join(F.broadcast(small), "column_name", "left_semi").groupBy("column_name") \
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string") \
+        .join(large, "column_name", "left_anti")
+    # The names are one row per column, and only columns with few values are collected.
+    return pairs.join(F.broadcast(names), "column_name", "right").groupBy("column_name") \
         .agg(F.array_sort(F.collect_list("value")).alias("values"))

@@ -43,7 +43,8 @@ def group_weeks(groups: DataFrame, programs: DataFrame) -> DataFrame:
     """Every group with each week of its program (6 weeks for unknown programs)."""
     p = programs.select(F.col("id").alias("program_id"), "max_weeks").dropDuplicates(["program_id"])
     g = lookup_join(groups, p, "program_id", "left")
-    return g.withColumn("week_number", F.explode(F.sequence(F.lit(1), weeks_of(F.col("max_weeks")))))
+    m = weeks_of(F.col("max_weeks"))
+    return g.filter(m >= 1).withColumn("week_number", F.explode(F.sequence(F.lit(1), m)))
 
 
 def active_memberships(memberships: DataFrame) -> DataFrame:

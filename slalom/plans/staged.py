@@ -41,7 +41,7 @@ def export_report_bundle(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     parts = []
     for name, table in bundle.items():
         if out:
-            table.write.mode("overwrite").partitionBy("source_file").parquet(f"{out}/{name}")
+            table.write.mode("errorifexists").partitionBy("source_file").parquet(f"{out}/{name}")
         columns = [c for c in table.columns if c != "source_file"]
         counts = table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(files.join(counts, "source_file", "left").select(
@@ -58,16 +58,16 @@ def replace_roster(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                    out: str | None = None) -> DataFrame:
     """Memberships of the roster rebuilt from the latest upload, all in week 1.
 
-    With ``out`` set, the new students, groups and memberships overwrite the
-    tables of that folder and rejected rows are written beside them.
+    With ``out`` set, the new students, groups and memberships are written to
+    that folder, which must not hold such tables yet, with the rejected rows beside them.
     """
     students, groups, memberships, rejected = staging.replace_roster(
         Tables(spark, base).booking_export, as_of)
     if out:
-        students.write.mode("overwrite").parquet(f"{out}/students.parquet")
-        groups.write.mode("overwrite").parquet(f"{out}/lesson_groups.parquet")
-        memberships.write.mode("overwrite").parquet(f"{out}/memberships.parquet")
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected_rows.parquet")
+        students.write.mode("errorifexists").parquet(f"{out}/students.parquet")
+        groups.write.mode("errorifexists").parquet(f"{out}/lesson_groups.parquet")
+        memberships.write.mode("errorifexists").parquet(f"{out}/memberships.parquet")
+        rejected.write.mode("errorifexists").parquet(f"{out}/rejected_rows.parquet")
     return memberships
 
 

@@ -315,12 +315,18 @@ def replace_week(programs, students, groups, memberships, weekly_names, weekly_i
 
 def replace_groups(students, groups, memberships, weekly_names, weekly_instructors, grouped,
                    keep_existing: bool = False, now=None) -> dict:
-    """Write a fresh first-word grouping; old groups go (with memberships and overlays) unless kept."""
+    """Write a fresh first-word grouping; old groups go (with memberships and overlays) unless kept.
+
+    A new group's id also depends on the latest group of its name in the program, so keeping the old groups
+    any number of times never repeats an id.
+    """
     stamp = _stamp(now)
     programs = students.filter(F.col("program_id").isNotNull()).select("program_id").distinct()
-    tag = F.lit("kept") if keep_existing else F.lit("fresh")
-    new = grouped.select("program_id", "group_name").distinct() \
-        .withColumn("id", F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", "program_id", "group_name", tag))))
+    earlier = groups.groupBy("program_id", F.col("name").alias("group_name")).agg(
+        F.max(F.struct("created_at", "id")).alias("latest"))
+    new = grouped.select("program_id", "group_name").distinct().join(earlier, ["program_id", "group_name"], "left") \
+        .select("program_id", "group_name", F.concat(F.lit("grp-"), F.md5(F.concat_ws(
+            "|", "program_id", "group_name", F.coalesce("latest.id", F.lit("first"))))).alias("id"))
     new_rows = new.select("id", F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
                           F.regexp_extract("group_name", "^(.*) \\d+$", 1).alias("ability_level"),
                           stamp.alias("created_at"), F.lit(6).alias("max_size"),

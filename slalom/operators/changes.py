@@ -175,13 +175,12 @@ def repair_emails(students) -> tuple[DataFrame, DataFrame]:
     return counts, repaired
 
 
-def purge_programs(programs, students, groups, memberships, weekly_names, weekly_instructors, notes,
-                   movements) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Remove inactive programs' students, groups and everything hanging off them.
+def remove_programs(chosen, students, groups, memberships, weekly_names, weekly_instructors, notes,
+                    movements) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Remove the students and groups of the programs in ``chosen(program_id)`` and everything that names them.
 
-    Returns the per-program counts and the new version of every changed table.
+    Returns the per-program counts and the new version of every changed table; the programs themselves stay.
     """
-    chosen = programs.filter(F.col("active") == F.lit(False)).select(F.col("id").alias("program_id")).distinct()
     gone_students = students.join(chosen, "program_id", "left_semi").select(F.col("id").alias("student_id"),
                                                                            F.col("program_id").alias("s_prog"))
     gone_groups = groups.join(chosen, "program_id", "left_semi").select(F.col("id").alias("group_id"),
@@ -208,7 +207,10 @@ def purge_programs(programs, students, groups, memberships, weekly_names, weekly
         "weekly_names": weekly_names.join(gid, "group_id", "left_anti"),
         "weekly_instructors": weekly_instructors.join(gid, "group_id", "left_anti"),
         "student_notes": notes.join(sid, "student_id", "left_anti"),
-        "movements": movements.join(sid, "student_id", "left_anti"),
+        "movements": movements.join(sid, "student_id", "left_anti")
+        .join(gid.withColumnRenamed("group_id", "from_group_id"), "from_group_id", "left_anti")
+        .join(gid.withColumnRenamed("group_id", "to_group_id"), "to_group_id", "left_anti")
+        .select(*movements.columns),
     }
     return counts, tables
 
@@ -257,19 +259,15 @@ def _stamp(now) -> F.Column:
     return F.lit(now).cast("timestamp_ntz") if now else F.current_timestamp().cast("timestamp_ntz")
 
 
-def _group_id(program: str, name: str, tag) -> F.Column:
-    return F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", F.col(program), F.col(name), F.lit(str(tag)))))
-
-
 def replace_week(programs, students, groups, memberships, weekly_names, weekly_instructors, dealt,
                  now=None) -> tuple[dict, DataFrame]:
     """Write a weekly deal into the tables; returns ``(new_tables, refused_programs)``.
 
-    ``dealt`` holds ``(student_id, program_id, week_number, group_name, placed)``
-    from the weekly grouping.  The program's memberships of that week are
-    replaced.  In week one the program's groups are replaced as well, with the
-    memberships and overlays of the old groups; in later weeks missing groups are
-    created beside the reused ones.  Programs without students are refused.
+    ``dealt`` holds ``(student_id, program_id, week_number, code, j, group_id, group_name, placed)`` from the weekly
+    grouping; ``group_id`` is null for the ``j``-th group of a code where that group is still to be created, so a new
+    group never mixes with an old one of its name.  The program's memberships of that week are replaced.  In week one
+    the program's groups are replaced as well, with the memberships and overlays of the old groups.  Programs without
+    students are refused.
     """
     stamp = _stamp(now)
     week_of = programs.select(F.col("id").alias("program_id"),
@@ -278,23 +276,20 @@ def replace_week(programs, students, groups, memberships, weekly_names, weekly_i
     refused = week_of.join(with_students, "program_id", "left_anti")
     first = week_of.filter(F.col("week_number") == 1).join(with_students, "program_id", "left_semi")
     placed = dealt.filter("placed")
-    existing = groups.select(F.col("id").alias("group_id"), "program_id", F.col("name").alias("group_name"))
     old_first = groups.join(first.select("program_id"), "program_id", "left_semi")
     kept_groups = groups.join(first.select("program_id"), "program_id", "left_anti")
-    reuse = existing.join(kept_groups.select(F.col("id").alias("group_id")), "group_id", "left_semi") \
-        .dropDuplicates(["program_id", "group_name"])
-    wanted = placed.select("program_id", "week_number", "group_name").distinct()
-    matched = wanted.join(reuse, ["program_id", "group_name"], "left")
-    code = F.regexp_extract("group_name", "^(.*) Group \\d+$", 1)
-    new_groups = matched.filter(F.col("group_id").isNull()).select(
-        _group_id("program_id", "group_name", "weekly").alias("id"), "group_name", "program_id", code.alias("code"))
-    new_group_rows = new_groups.select("id", F.col("group_name").alias("name"), "program_id",
+    # The latest stored group takes part in new ids, so a later run never repeats the id of a group that still exists.
+    latest = groups.groupBy("program_id").agg(F.max(F.struct("created_at", "id")).alias("latest"))
+    new_groups = placed.filter(F.col("group_id").isNull()).select("program_id", "code", "j", "group_name").distinct() \
+        .join(latest, "program_id", "left").withColumn("new_id", F.concat(F.lit("grp-"), F.md5(F.concat_ws(
+            "|", "program_id", "code", F.col("j").cast("string"), F.coalesce("latest.id", F.lit("first"))))))
+    new_group_rows = new_groups.select(F.col("new_id").alias("id"), F.col("group_name").alias("name"), "program_id",
                                        F.lit("").alias("notes"), F.col("code").alias("ability_level"),
                                        stamp.alias("created_at"), F.lit(8).alias("max_size"),
                                        F.lit(None).cast("string").alias("instructor"))
-    ids = matched.select("program_id", "group_name", "group_id").filter(F.col("group_id").isNotNull()) \
-        .unionByName(new_groups.select("program_id", "group_name", F.col("id").alias("group_id")))
-    new_members = placed.join(ids, ["program_id", "group_name"]).select(
+    seated = placed.join(new_groups.select("program_id", "code", "j", "new_id"), ["program_id", "code", "j"], "left") \
+        .withColumn("group_id", F.coalesce("group_id", "new_id"))
+    new_members = seated.select(
         F.concat(F.lit("wk-"), F.md5(F.concat_ws("|", "student_id", "group_id", F.col("week_number").cast("string"))))
         .alias("id"), "student_id", "group_id", "week_number", stamp.alias("joined_at"),
         F.lit(None).cast("timestamp_ntz").alias("left_at"), F.lit(True).alias("is_active"))
@@ -348,6 +343,22 @@ def replace_groups(students, groups, memberships, weekly_names, weekly_instructo
     }
 
 
+def join_labelled_groups(joining: DataFrame, groups: DataFrame, memberships: DataFrame, now=None) -> dict:
+    """Add the students of ``joining(program_id, group_name, group_id, student_id)``; a null ``group_id`` is a new group."""
+    stamp = _stamp(now)
+    new_id = F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", F.lit("label"), "program_id", "group_name")))
+    new_groups = joining.filter(F.col("group_id").isNull()).select("program_id", "group_name").distinct().select(
+        new_id.alias("id"), F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
+        F.regexp_extract("group_name", r"^(.*?)\d+$", 1).alias("ability_level"), stamp.alias("created_at"),
+        F.lit(None).cast("int").alias("max_size"), F.lit(None).cast("string").alias("instructor"))
+    members = joining.withColumn("group_id", F.coalesce("group_id", new_id)).select(
+        F.concat(F.lit("lb-"), F.md5(F.concat_ws("|", "student_id", "group_id"))).alias("id"), "student_id", "group_id",
+        F.lit(None).cast("int").alias("week_number"), stamp.alias("joined_at"),
+        F.lit(None).cast("timestamp_ntz").alias("left_at"), F.lit(True).alias("is_active"))
+    return {"lesson_groups": groups.unionByName(new_groups.select(*groups.columns)),
+            "memberships": memberships.unionByName(members.select(*memberships.columns))}
+
+
 def created_program_rows(outcomes: DataFrame, now=None) -> DataFrame:
     """Program rows for names whose outcome is 'created': active, week 1 of 6."""
     return outcomes.filter(F.col("outcome") == "created").select(

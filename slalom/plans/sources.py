@@ -60,10 +60,12 @@ def convert_workbooks(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def ingest_workbooks(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Canonical roster fields of every workbook data row; sheets without data are reported."""
+    """Canonical roster fields of every workbook data row; with ``out`` set, empty sheets and refused files are listed."""
     grid = Tables(spark, base).export_cells
     if out:
         gd.sheets_without_data(grid).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/empty_sheets")
+        grid.filter(~gd.is_workbook("file_name")).select("file_name").distinct() \
+            .write.mode("errorifexists").parquet(f"{out.rstrip('/')}/refused_files")
     return gd.ingest_rows(grid)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -21,38 +21,51 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _block_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(data: np.ndarray, heads: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.flatnonzero(~_WHITE[data])
     if not len(inside):
-        return inside, np.zeros(0, np.uint64)
+        return inside, _no_words(heads)
     first = np.flatnonzero(np.diff(inside, prepend=-2) != 1)
     lengths = np.diff(first, append=len(inside))
     place = np.arange(len(inside)) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(lengths.max(), _STEP))
-    return inside[first], mixed(np.add.reduceat(_BYTE[data[inside]] * powers[place], first))
+    values = _BYTE[data[inside]] * powers[place]
+    hashes = mixed(np.add.reduceat(values, first))
+    if heads:
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
+        ends = [np.where(lengths >= n, first + n, first) for n in heads]
+        hashes = np.column_stack((hashes, *[mixed(sums[end] - sums[first]) for end in ends]))
+    return inside[first], hashes
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offset and hash of each word; blocks end at white space, so memory stays small on long texts."""
+def _no_words(heads: Sequence[int]) -> np.ndarray:
+    return np.zeros((0, 1 + len(heads)) if heads else 0, np.uint64)
+
+
+def word_hashes(text: bytes, heads: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offset and hash of each word; blocks end at white space, so memory stays small on long texts.
+
+    With ``heads``, the hashes have a further column for each number of first bytes; it is 0 for shorter words.
+    """
     found, begin, white = [], 0, re.compile(rb"[\x20\x09-\x0D]")
     while begin < len(text):
         gap = white.search(text, begin + BLOCK_BYTES)
         end = gap.start() if gap else len(text)
-        starts, hashes = _block_words(np.frombuffer(text, np.uint8, end - begin, begin))
+        starts, hashes = _block_words(np.frombuffer(text, np.uint8, end - begin, begin), heads)
         found.append((starts + begin, hashes))
         begin = end
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), _no_words(heads)
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def text_blocks(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: Iterable[str | None], heads: Sequence[int] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole texts in blocks of a few MB: number of texts, then each word's text number (from 0) and hash."""
     waiting, size = [], 0
 
     def block() -> tuple[int, np.ndarray, np.ndarray]:
         begins = np.cumsum([0] + [len(x) + 1 for x in waiting])
-        starts, hashes = word_hashes(b"\n".join(waiting))
+        starts, hashes = word_hashes(b"\n".join(waiting), heads)
         return len(waiting), np.searchsorted(begins, starts, "right") - 1, hashes
 
     for text in texts:

@@ -1,9 +1,10 @@
 """Toxicity by a classifier chain.
 
-The categories are predicted one after another.  Each has a logistic regression over the words that a text contains
-and over the probabilities of the categories before it.  In training, those probabilities come from models that did
-not see the row (out-of-fold), so a later model learns how far an earlier one can be trusted.  The rejection
-threshold is the one with the best F score on the last category's out-of-fold probabilities, with precision counting
+The categories are predicted one after another.  Each has a logistic regression over the words and word starts that a
+text contains and over the probabilities of the categories before it.  Word starts stand for words of many endings, each
+of them rare; whether they occur once, again, or often for the text's length are marks of their own.  In training, those probabilities come from models that did
+not see the row (out-of-fold), so a later model learns how far an earlier one can be trusted.  The penalty is the
+one with the best out-of-fold loss.  The rejection threshold is the one with the best F score on the last category's out-of-fold probabilities, with precision counting
 double, as a lost clean text is worse than a toxic one that stays.
 
 The chain is fitted, in one task, on at most ``MAX_LABELLED`` labelled documents, chosen by a hash of their id; scoring
@@ -23,12 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .columns import text_of
-from .runs import text_blocks
+from .runs import mixed, text_blocks
 
 MAX_LABELLED = 10_000
 FOLDS = 3
 BUCKETS_LOG2 = 20
-PENALTY = 0.005
+HEADS = (5, 7)
+MARKS = 3
+OFTEN = 0.01
+PENALTIES = (0.005, 0.0025)
+REFIT = 0.02
 STEPS = 300
 # Of the ASCII characters only letters belong to words; the rest separates them.
 _CLEAN = {b: " " for b in range(128) if not chr(b).isalpha()}
@@ -53,16 +58,33 @@ class Chain:
     threshold: float
 
 
-def _word_buckets(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of texts: their number, then text number and bucket of each distinct word of a text."""
-    for count, owner, words in text_blocks((text or "").lower().translate(_CLEAN) for text in texts):
-        pairs = np.unique((owner << BUCKETS_LOG2) | (words >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64))
-        yield count, pairs >> BUCKETS_LOG2, pairs & ((1 << BUCKETS_LOG2) - 1)
+def _mark_buckets(texts: Iterable[str | None], models: Sequence[Model] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of texts: their number, then text number and bucket of each mark of a text; only what ``models`` use, if given.
+
+    A word, or the first 5 or 7 bytes of one, marks a text that holds it, holds it again, and holds it again as a
+    hundredth of all words or more.
+    """
+    used = np.full(1 << BUCKETS_LOG2, not models)
+    for model in models:
+        used[model.buckets // MARKS] = True
+    for count, owner, words in text_blocks(((text or "").lower().translate(_CLEAN) for text in texts), HEADS):
+        length, found = np.bincount(owner, minlength=count), []
+        for k, hashes in enumerate(words.T):
+            # A salt for each column keeps a word apart from the start of others.
+            bucket = (mixed(hashes + np.uint64(k)) >> np.uint64(64 - BUCKETS_LOG2)).astype(np.int64)
+            at = np.flatnonzero((hashes != 0) & used[bucket])
+            found.append((owner[at] << BUCKETS_LOG2) | bucket[at])
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        owner, bucket = pairs >> BUCKETS_LOG2, (pairs & ((1 << BUCKETS_LOG2) - 1)) * MARKS
+        again = n > 1
+        often = again & (n >= OFTEN * length[owner])
+        yield count, np.concatenate((owner, owner[again], owner[often])), \
+            np.concatenate((bucket, bucket[again] + 1, bucket[often] + 2))
 
 
 def _holds(count: int, owner: np.ndarray, bucket: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """Which texts (rows) hold which of the sorted buckets (columns)."""
-    matrix = np.zeros((count, len(buckets)))
+    matrix = np.zeros((count, len(buckets)), np.float32)
     if len(buckets):
         at = np.minimum(np.searchsorted(buckets, bucket), len(buckets) - 1)
         hit = buckets[at] == bucket
@@ -70,37 +92,50 @@ def _holds(count: int, owner: np.ndarray, bucket: np.ndarray, buckets: np.ndarra
     return matrix
 
 
-def _fit(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, y: np.ndarray, use: np.ndarray) -> Model:
-    """Logistic regression with absolute and squared penalty, by accelerated proximal steps.
-
-    Words whose own gradient at the constant model is far below the penalty would get no weight and are left out.
-    """
-    rate = np.clip(y[use].mean(), 1e-3, 1 - 1e-3)
-    pull = np.bincount(bucket, weights=((y - rate) * use)[owner], minlength=1 << BUCKETS_LOG2) / use.sum()
-    buckets = np.flatnonzero(np.abs(pull) > PENALTY / 2)
-    x = np.hstack((_holds(len(y), owner, bucket, buckets), earlier, np.ones((len(y), 1))))[use]
-    weights, target = np.zeros(x.shape[1]), y[use]
-    weights[-1] = np.log(rate / (1 - rate))
-    penalty = np.full(x.shape[1], PENALTY)
-    penalty[-1] = 0
-    direction = np.ones(x.shape[1])
+def _descend(x: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Logistic regression with absolute and squared penalty, by accelerated proximal steps."""
+    direction, size = np.ones(x.shape[1], np.float32), 1.0
     for _ in range(20):
         direction = x.T @ (x @ direction)
         size = np.linalg.norm(direction)
         direction /= size
-    step = 1 / (0.3 * size / len(x) + PENALTY)
+    step = 1 / (0.3 * size / len(x) + penalty.max())
     ahead, before, speed = weights, weights, 1.0
     for _ in range(STEPS):
         slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - target) / len(x) + penalty * ahead
         moved = ahead - step * slope
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+        weights = (np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)).astype(np.float32)
         faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
-        ahead, before, speed = weights + (speed - 1) / faster * (weights - before), weights, faster
-    k = len(buckets)
+        ahead, before, speed = (weights + (speed - 1) / faster * (weights - before)).astype(np.float32), weights, faster
+    return weights
+
+
+def _fit(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, y: np.ndarray, use: np.ndarray, least: float) -> Model:
+    """A regression that chooses its marks at the penalty ``least`` and fits the chosen ones anew at a light penalty.
+
+    Marks whose own gradient at the constant model is far below the penalty would get no weight and are left out.
+    """
+    rate = np.clip(y[use].mean(), 1e-3, 1 - 1e-3)
+    pull = np.bincount(bucket, weights=((y - rate) * use)[owner], minlength=MARKS << BUCKETS_LOG2) / use.sum()
+    buckets = np.flatnonzero(np.abs(pull) > least / 2)
+    x = np.hstack((_holds(len(y), owner, bucket, buckets), earlier, np.ones((len(y), 1))), dtype=np.float32)[use]
+    target, penalty = y[use].astype(np.float32), np.full(x.shape[1], least, np.float32)
+    penalty[-1] = 0
+    weights = np.zeros(x.shape[1], np.float32)
+    weights[-1] = np.log(rate / (1 - rate))
+    weights = _descend(x, target, weights, penalty)
+    chosen = weights != 0
+    chosen[-1] = True
+    weights[chosen] = _descend(x[:, chosen], target, weights[chosen], REFIT * penalty[chosen])
+    k, weights = len(buckets), weights.astype(float)
     used = weights[:k] != 0
     return Model(buckets[used], weights[:k][used], weights[k:-1], float(weights[-1]))
 
 
+def _loss(p: np.ndarray, y: np.ndarray) -> float:
+    return -float(np.log(np.clip(np.where(y > 0, p, 1 - p), 1e-6, 1)).mean())
+
+
 def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
     """The probability, in hundredths, with the best F0.5; of equal ones the middle."""
     steps = np.arange(1, 100) / 100
@@ -113,19 +148,23 @@ def train(texts: Sequence[str | None], labels: np.ndarray, folds: np.ndarray) ->
     if len(labels) == 0 or len(np.unique(labels[:, -1])) < 2:
         return None
     done, owners, buckets = 0, [], []
-    for count, owner, bucket in _word_buckets(texts):
+    for count, owner, bucket in _mark_buckets(texts):
         owners.append(owner + done)
         buckets.append(bucket)
         done += count
     owner, bucket = np.concatenate(owners), np.concatenate(buckets)
     models, earlier = [], np.zeros((len(labels), 0))
     for y in labels.T.astype(float):
-        models.append(_fit(owner, bucket, earlier, y, np.ones(len(y), bool)))
-        unseen = np.zeros(len(y))
-        for fold in np.unique(folds):
-            out = folds == fold
-            model = models[-1] if out.all() else _fit(owner, bucket, earlier, y, ~out)
-            unseen[out] = model.probability(_holds(len(y), owner, bucket, model.buckets)[out], earlier[out])
+        tried = []
+        for penalty in PENALTIES:
+            unseen = np.zeros(len(y))
+            for fold in np.unique(folds):
+                out = folds == fold
+                model = _fit(owner, bucket, earlier, y, ~out | out.all(), penalty)
+                unseen[out] = model.probability(_holds(len(y), owner, bucket, model.buckets)[out], earlier[out])
+            tried.append((_loss(unseen, y), penalty, unseen))
+        _, penalty, unseen = min(tried, key=lambda t: t[:2])
+        models.append(_fit(owner, bucket, earlier, y, np.ones(len(y), bool), penalty))
         earlier = np.column_stack((earlier, unseen))
     return Chain(models, _best_threshold(earlier[:, -1], labels[:, -1]))
 
@@ -152,19 +191,24 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     return Chain(models, fitted[0]["threshold"]) if fitted else None
 
 
+def score_texts(texts: Iterable[str | None], chain: Chain) -> np.ndarray:
+    """One row of probabilities for each text, in chain order."""
+    rows = [np.zeros((0, len(chain.models)))]
+    for count, owner, bucket in _mark_buckets(texts, chain.models):
+        earlier = np.zeros((count, 0))
+        for model in chain.models:
+            words = _holds(count, owner, bucket, model.buckets)
+            earlier = np.column_stack((earlier, model.probability(words, earlier)))
+        rows.append(earlier)
+    return np.concatenate(rows)
+
+
 def score(docs: DataFrame, chain: Chain | None, text_col: str = "text", out: str = "probabilities") -> DataFrame:
     """The documents with the probabilities of all categories, in chain order, in the column ``out``."""
     @F.pandas_udf("array<double>")
     def probabilities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            rows = []
-            for count, owner, bucket in _word_buckets(texts):
-                earlier = np.zeros((count, 0))
-                for model in chain.models:
-                    words = _holds(count, owner, bucket, model.buckets)
-                    earlier = np.column_stack((earlier, model.probability(words, earlier)))
-                rows += list(earlier)
-            yield pd.Series(rows, dtype=object)
+            yield pd.Series(list(score_texts(texts, chain)), dtype=object)
 
     return docs.withColumn(out, probabilities(text_of(text_col)) if chain else F.array().cast("array<double>"))
 

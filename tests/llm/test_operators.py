@@ -197,6 +197,15 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.drop_toxic(nothing, labels, ("rude", "toxic")).isEmpty()
 
 
+def test_toxicity_of_words_with_rare_endings():
+    # Made-up texts; words that begin with "villain" stand for insults, and nearly each of their endings occurs once.
+    texts = [prose(i, 60) + "".join(f" villain{prose(1000 * i + k, 3).replace(' ', '')}" for k in range(3 * (i % 5 == 0))) for i in range(800)]
+    toxic = np.array([[int(i % 5 == 0)] for i in range(800)])
+    chain = toxicity.train(texts[:400], toxic[:400], np.arange(400) % 7 % 3)
+    scored = toxicity.score_texts(texts[400:], chain)
+    assert ((scored[:, -1] >= chain.threshold) == toxic[400:, 0]).all()
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     good, bad = "4111111111111111", "4111111111111112"

@@ -10,8 +10,8 @@ Equal texts are collapsed first, so thousands of copies are compared once.  A se
 paired in full: each round compares its members with one centre, and leaves out texts already in the centre's class.
 Rounds go on with new centres until one finds no further link.
 
-A text of one to four words is one run.  A null text is empty; empty texts are one class.  Rows that repeat an id are
-one document.
+A text of one to four words is one run.  A null text is empty; empty texts are one class.  A document is
+its id and its words: texts that share an id, or have none, are documents of their own.  A null id is larger than others.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import WHITE, saved, text_of
@@ -108,18 +108,24 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
             return labels
 
 
-def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, class_id, kept``; a class is named by its smallest id, which is kept."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    words = F.trim(F.regexp_replace("text", WHITE, " "))
-    rows = saved(texts.withColumn("hash", F.md5(words))
-                 .mapInPandas(_sketch_batches, "doc_id long, hash string, keys array<long>"), "near-sketches")
-    distinct = rows.groupBy("hash").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    keyed = distinct.filter("id is not null").select("id", F.posexplode("keys").alias("sketch", "key"))
+def _words_hash(text_col: str) -> Column:
+    return F.md5(F.trim(F.regexp_replace(text_of(text_col), WHITE, " ")))
+
+
+def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, hash, first`` of each row; ``first`` has the id and the hash of the document that its class keeps."""
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"), _words_hash(text_col).alias("hash"))
+    rows = saved(texts.mapInPandas(_sketch_batches, "doc_id long, hash string, keys array<long>"), "near-sketches")
+    # Ids of documents can be null or stand for several texts, so each distinct text gets a number of its own.
+    distinct = saved(rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+                     .withColumn("id", F.monotonically_increasing_id()), "near-distinct")
+    keyed = distinct.select("id", F.posexplode("keys").alias("sketch", "key"))
     shared = keyed.groupBy("sketch", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = saved(keyed.join(shared, ["sketch", "key"]), "near-members")
     classes = saved(members.select("id").distinct().withColumn("class", F.col("id")), "near-classes")
-    compared = saved(texts.join(classes, texts["doc_id"] == classes["id"], "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    wanted = distinct.join(classes, "id", "left_semi").select("id", F.col("doc_id").alias("first_id"), F.col("hash").alias("first_hash"))
+    compared = saved(texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]) & (texts["hash"] == wanted["first_hash"]))
+                     .select("id", "text").dropDuplicates(["id"]), "near-texts")
     turn = 0
     while True:
         now = members.join(classes, "id")
@@ -137,12 +143,22 @@ def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         classes = saved(classes.join(lower.toDF("class", "label"), "class", "left")
                         .select("id", F.coalesce("label", "class").alias("class")), "near-classes")
         turn += 1
-    named = distinct.select("hash", "id").join(classes, "id", "left").select("hash", F.coalesce("class", "id").alias("class_id"))
-    return rows.select("doc_id", "hash").join(named, "hash") \
-        .select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    named = distinct.join(classes, "id", "left").select(
+        "hash", F.coalesce("class", "id").alias("class"), F.struct(F.col("doc_id").isNull(), "doc_id", "hash").alias("order"))
+    first = named.groupBy("class").agg(F.min("order").alias("first"))
+    return rows.select("doc_id", "hash").join(named.join(first, "class").select("hash", "first"), "hash")
+
+
+def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, class_id, kept``; a class is named by its smallest id, which is kept."""
+    return _labelled(docs, id_col, text_col).select(
+        "doc_id", F.col("first.doc_id").alias("class_id"),
+        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("hash") == F.col("first.hash"))).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, unchanged, with one row left of each class."""
-    kept = label_near_copies(docs, id_col, text_col).filter("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.dropDuplicates([id_col]).join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = _labelled(docs, id_col, text_col).select(F.col("first.doc_id").alias("_kept_id"), F.col("first.hash").alias("_kept_hash")).distinct()
+    rows = docs.withColumn("_hash", _words_hash(text_col))
+    return rows.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")), "left_semi") \
+        .dropDuplicates([id_col, "_hash"]).drop("_hash")

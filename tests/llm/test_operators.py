@@ -132,6 +132,24 @@ def test_repeated_windows_are_removed(docs, nothing):
     assert repeated_text.remove_repeats(nothing).isEmpty()
 
 
+def test_repeats_of_texts_without_an_id_of_their_own(spark):
+    passage = prose(1, 40)
+    for same in (None, 7):
+        rows = [(same, passage + " " + prose(2, 30)), (same, prose(3, 90)), (1, prose(4, 20) + " " + passage)]
+        found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r["kept_text"] for r in found} == {prose(2, 30), prose(3, 90), prose(4, 20)}
+
+
+def test_near_copies_of_texts_without_an_id_of_their_own(spark):
+    for same in (None, 7):
+        rows = [(same, prose(2, 200)), (same, prose(2, 200) + " end"), (same, prose(3, 90)), (same, prose(3, 90)), (same, "one"), (9, "one")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        kept = [r["text"] for r in near_dedup.drop_near_copies(docs).collect()]
+        assert sorted(" ".join(t.split()[:90]) for t in kept) == sorted([" ".join(prose(2, 200).split()[:90]), prose(3, 90), "one"])
+        found = near_dedup.label_near_copies(docs).collect()
+        assert len(found) == 6 and {r["class_id"] for r in found} == {same, 9 if same is None else 7}
+
+
 def test_near_copies(docs, nothing):
     runs = {r[0]: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for r in corpus() for w in [words(r[1])]}
     label = {i: i for i in runs}

@@ -8,7 +8,8 @@ are linked, and a class is everything that links connect.
 
 Equal texts are collapsed first, so thousands of copies are compared once.  A set of texts with one sketch is never
 paired in full: each round compares its members with one centre, and leaves out texts already in the centre's class.
-Rounds go on with new centres until one finds no further link.
+Rounds go on with new centres until one finds no further link.  Texts of sets that still hold several classes are then
+joined on their rare runs, which finds every pair that is left.
 
 A text of one to four words is one run.  A null text is empty; empty texts are one class.  A document is
 its id and its words: texts that share an id, or have none, are documents of their own.  A null id is larger than others.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .columns import WHITE, saved, text_of
@@ -93,6 +94,34 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[similar, ["a", "b"]]
 
 
+def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"id": batch["id"], "class": batch["class"],
+                            "runs": [labelled_runs(text)[1].view(np.int64) for text in batch["text"]]})
+
+
+def _pairs_by_rare_runs(texts: DataFrame) -> DataFrame:
+    """``a, b``: every pair of ``id, class, text`` from two classes that can reach the threshold.
+
+    All texts order their runs alike: first those found in one class only, which no such pair has in common, then from
+    rare to frequent.  What a pair can have in common is bounded by what follows its first common run in both texts.
+    """
+    runs = texts.mapInPandas(_run_batches, "id long, class long, runs array<long>") \
+        .select("id", "class", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    holders, own = Window.partitionBy("run"), Window.partitionBy("id")
+    common = runs.select("*", F.count(F.lit(1)).over(holders).alias("among"), F.min("class").over(holders).alias("low"),
+                         F.max("class").over(holders).alias("high")).filter("low < high")
+    # `rest` counts the runs from this one on.
+    rest = F.row_number().over(own.orderBy(F.desc("among"), F.desc("run")))
+    marks = saved(common.select("id", "class", "n", "run", rest.alias("rest")).filter(F.col("rest") >= SIMILARITY * F.col("n") - 1e-9), "near-runs")
+    share = SIMILARITY / (1 + SIMILARITY)
+    # The shorter text of a pair needs more of its own runs in common.
+    short = marks.filter(F.col("rest") >= 2 * share * F.col("n") - 1e-9).toDF("a", "class_a", "n_a", "run", "rest_a")
+    return short.join(marks.toDF("b", "class_b", "n_b", "run", "rest_b"), "run") \
+        .filter((F.col("class_a") != F.col("class_b")) & (F.struct("n_a", "a") < F.struct("n_b", "b"))
+                & (F.least("rest_a", "rest_b") >= share * (F.col("n_a") + F.col("n_b")) - 1e-9)).select("a", "b").distinct()
+
+
 def _lowest_labels(links: DataFrame) -> DataFrame:
     """``id, label``: the smallest id that links ``a, b`` connect each id with."""
     both = saved(links.union(links.select("b", "a")).toDF("id", "other"), "near-links")
@@ -126,6 +155,17 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     wanted = distinct.join(classes, "id", "left_semi").select("id", F.col("doc_id").alias("first_id"), F.col("hash").alias("first_hash"))
     compared = saved(texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["first_id"]) & (texts["hash"] == wanted["first_hash"]))
                      .select("id", "text").dropDuplicates(["id"]), "near-texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        sides = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b")
+        return saved(sides.mapInPandas(_verify, "a long, b long"), "near-verified")
+
+    def joined(links: DataFrame) -> DataFrame:
+        named = links.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+        lower = _lowest_labels(named.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+        return saved(classes.join(lower.toDF("class", "label"), "class", "left")
+                     .select("id", F.coalesce("label", "class").alias("class")), "near-classes")
+
     turn = 0
     while True:
         now = members.join(classes, "id")
@@ -134,15 +174,19 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         centres = now.groupBy("sketch", "key").agg(F.min_by(F.struct("id", "class"), order).alias("centre"))
         pairs = now.join(centres, ["sketch", "key"]).filter(F.col("centre.class") != F.col("class")) \
             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
-        sides = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b")
-        links = saved(sides.mapInPandas(_verify, "a long, b long"), "near-verified")
+        links = verified(pairs)
         if links.isEmpty():
             break
-        named = links.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
-        lower = _lowest_labels(named.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
-        classes = saved(classes.join(lower.toDF("class", "label"), "class", "left")
-                        .select("id", F.coalesce("label", "class").alias("class")), "near-classes")
+        classes = joined(links)
         turn += 1
+    # Of three or more texts with one sketch, some pairs may not have been compared.
+    partly = members.join(classes, "id").groupBy("sketch", "key") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).filter("n > 2 and low < high")
+    left = saved(members.join(partly.select("sketch", "key"), ["sketch", "key"]).select("id").distinct(), "near-left")
+    if not left.isEmpty():
+        links = verified(_pairs_by_rare_runs(compared.join(left, "id").join(classes, "id").select("id", "class", "text")))
+        if not links.isEmpty():
+            classes = joined(links)
     named = distinct.join(classes, "id", "left").select(
         "hash", F.coalesce("class", "id").alias("class"), F.struct(F.col("doc_id").isNull(), "doc_id", "hash").alias("order"))
     first = named.groupBy("class").agg(F.min("order").alias("first"))

@@ -166,6 +166,13 @@ def test_near_copies(docs, nothing):
     assert near_dedup.label_near_copies(nothing).isEmpty()
 
 
+def test_near_copies_on_one_template(spark):
+    # Made-up pages: 160 words of template, then 34 of their own; pages 2k and 2k + 1 differ in the last words only.
+    rows = [(i, prose(1, 160) + " " + prose(1000 + i // 2, 20) + " " + prose(5000 + i, 14)) for i in range(600)]
+    found = near_dedup.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(600)}
+
+
 def test_alignment_needs_the_same_order():
     a = near_dedup.labelled_runs(prose(1, 300))[1]
     assert near_dedup.aligned_similarity(a, a) == 1

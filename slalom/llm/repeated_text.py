@@ -12,7 +12,8 @@ holds two or more, by a 96-bit hash of all 35 words.
 Both passes send one row per distinct key and block.  What repeats inside a block is decided there, so a passage
 that stands in a third of all texts makes at most one row per block, not one per text.
 
-A null text has no words.  Rows that repeat a document are copies of each other and lose their long passages.
+A null text has no words.  Places are kept by id and a hash of the text, so texts that share an id, or have none, stay apart.
+Rows that repeat a document are copies of each other and lose their long passages.
 """
 
 from __future__ import annotations
@@ -68,15 +69,19 @@ def _blocks(batches: Iterator[pd.DataFrame]):
                 yield rows, texts, np.arange(len(words)) - first[texts], first, words
 
 
+def _owner(rows: pd.DataFrame, texts: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: rows[name].to_numpy()[texts] for name in ("doc_id", "hash")}
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows, texts, places, _, words in _blocks(batches):
         anchors, least, inside = _windows(texts, words)
         # A run is counted if it is the lowest of a window: the highest of those lowest values is its own.
         held = np.concatenate((np.zeros(SPAN - 1, np.uint64), np.where(inside, least, 0), np.zeros(SPAN - 1, np.uint64)))
         at = np.flatnonzero(TOP - lowest(TOP - held, SPAN)[:len(anchors)] == anchors)
-        ids, places = rows["doc_id"].to_numpy()[texts[at]], places[at]
+        places = places[at]
         cell, n = _once(anchors[at] >> np.uint64(16), texts[at], places)
-        yield pd.DataFrame({"cell": (cell & np.uint64(2 ** 63 - 1)).astype(np.int64), "doc_id": ids, "place": places, "n": n})
+        yield pd.DataFrame({"cell": (cell & np.uint64(2 ** 63 - 1)).astype(np.int64), **_owner(rows, texts[at]), "place": places, "n": n})
 
 
 def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,14 +97,14 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         check = run_hashes(mixed(words + np.uint64(1)), WINDOW)[at]
         key, n = _once(window, texts[at], places[at])
         yield pd.DataFrame({"key": key.view(np.int64), "check": (check >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                            "doc_id": rows["doc_id"].to_numpy()[texts[at]], "place": places[at], "n": n})
+                            **_owner(rows, texts[at]), "place": places[at], "n": n})
 
 
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
-    """``id, places`` of all rows whose key counts two or more."""
+    """``id, text_hash, places`` of all rows whose key counts two or more."""
     total = F.sum("n").over(Window.partitionBy(*key))
     return rows.withColumn("total", total).filter("total > 1") \
-        .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("place").alias("places"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("hash").alias("text_hash")).agg(F.collect_list("place").alias("places"))
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,12 +128,14 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept_text`` (the words left, joined by one space)."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")) \
+        .withColumn("hash", F.xxhash64("text"))
 
     def with_places(places: DataFrame, how: str) -> DataFrame:
-        return texts.join(places, texts["doc_id"].eqNullSafe(places["id"]), how).select("doc_id", "text", "places")
+        same = texts["doc_id"].eqNullSafe(places["id"]) & (texts["hash"] == places["text_hash"])
+        return texts.join(places, same, how).select("doc_id", "hash", "text", "places")
 
-    hot = _repeated(texts.mapInPandas(_sketch, "cell long, doc_id long, place int, n int"), "cell")
-    suspects = with_places(hot, "inner").mapInPandas(_suspects, "key long, check int, doc_id long, place int, n int")
+    hot = _repeated(texts.mapInPandas(_sketch, "cell long, doc_id long, hash long, place int, n int"), "cell")
+    suspects = with_places(hot, "inner").mapInPandas(_suspects, "key long, check int, doc_id long, hash long, place int, n int")
     return with_places(_repeated(suspects, "key", "check"), "left") \
         .mapInPandas(_kept, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..tables import read_table
-from . import bpe, exact_dedup, mixing, near_dedup, personal_data, repeated_text, sharding, toxicity
+from . import bpe, collocations, exact_dedup, mixing, near_dedup, personal_data, repeated_text, sharding, toxicity, whitening
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_CHAIN = ("quality", "toxic")
@@ -95,3 +95,16 @@ def personal_spans(spark: SparkSession, base: str) -> DataFrame:
     counts = [F.size(F.array_compact(F.transform(kinds, _only(kind)))).cast("long").alias(f"n_{kind}")
               for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    ship_package(spark)
+    return collocations.find_collocations(read_table(spark, base, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    ship_package(spark)
+    found = whitening.whiten(read_table(spark, base, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))

@@ -18,6 +18,7 @@ A null text has no words; a null language is ``und``.  Repeated rows count each
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -68,19 +69,24 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) != 0
 
 
-def _bits(frequent: DataFrame) -> np.ndarray:
-    """The bit table of ``phrase long``; its rows are combined before they reach Spark's driver."""
+def _bits(frequent: DataFrame, more: bytes | None = None) -> bytes:
+    """The packed bit table of ``phrase long`` and of the table ``more``; rows are combined before they reach Spark's driver."""
     cells = frequent.select(F.shiftrightunsigned("phrase", 64 - BITS_LOG2).alias("cell"))
     rows = cells.groupBy(F.shiftright("cell", 6).alias("at")) \
         .agg(F.expr("bit_or(shiftleft(1L, cast(cell & 63 as int)))").alias("bits")).toArrow()
-    table = np.zeros(1 << BITS_LOG2 - 6, np.uint64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return table
+    table = _unpacked(more).copy() if more else np.zeros(1 << BITS_LOG2 - 6, np.uint64)
+    table[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
+    return zlib.compress(table, 1)
 
 
-def _scan(words: bool, now: np.ndarray, before: np.ndarray):
-    """Count the open phrases of a shard: both parts frequent by ``now``, but not yet one cycle ``before``."""
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint64)
+
+
+def _scan(words: bool, *tables: bytes):
+    """Count the open phrases of a shard: both parts frequent by the first table, but not yet one cycle before, by the second."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, before = map(_unpacked, tables)
         for _, _, _, phrases in _blocks(batches):
             found = phrases[:1] if words else []
             for shorter, longer in zip(phrases, phrases[1:]):
@@ -92,9 +98,10 @@ def _scan(words: bool, now: np.ndarray, before: np.ndarray):
     return count
 
 
-def _look_up(frequent: np.ndarray):
+def _look_up(table: bytes):
     """The frequent phrases in words, and the number of all words under the empty phrase."""
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent = _unpacked(table)
         for lang, text, starts, phrases in _blocks(batches):
             yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "n": [len(starts)]})
             ends = np.append(starts[1:], len(text))
@@ -114,16 +121,16 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", t
     docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), text_of(text_col).alias("text"),
                 (F.monotonically_increasing_id() % SHARDS).alias("shard")).write.partitionBy("shard").parquet(path)
     corpus = spark.read.schema("lang string, text string, shard long").parquet(path)
-    tables, scans, share = [np.zeros(1 << BITS_LOG2 - 6, np.uint64)], [], -(-least // SHARDS)
+    tables, scans, share = [zlib.compress(bytes(1 << BITS_LOG2 - 3))], [], -(-least // SHARDS)
     while True:
         turn = len(scans)
         before = tables[max(turn - SHARDS, 0)]
-        if turn >= SHARDS and np.array_equal(tables[-1], before):
+        if turn >= SHARDS and _unpacked(tables[-1]).tobytes() == _unpacked(before).tobytes():
             break
         shard = corpus.filter(F.col("shard") == turn % SHARDS).select("lang", "text")
         counted = shard.mapInPandas(_scan(turn < SHARDS, tables[-1], before), "phrase long, n long")
         scans.append(saved(counted.groupBy("phrase").agg(F.sum("n").alias("n")), "phrase-counts"))
-        tables.append(tables[-1] | _bits(scans[-1].filter(F.col("n") >= share)))
+        tables.append(_bits(scans[-1].filter(F.col("n") >= share), tables[-1]))
     counts = reduce(DataFrame.union, scans)
     reached = counts.filter(F.col("n") >= share).select("phrase").distinct()
     frequent = counts.join(reached, "phrase", "left_semi").groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..tables import read_table
-from . import bpe, collocations, exact_dedup, mixing, near_dedup, personal_data, repeated_text, sharding, toxicity, whitening
+from . import bpe, collocations, earlier_text, exact_dedup, mixing, near_dedup, personal_data, repeated_text, sharding, toxicity, whitening
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_CHAIN = ("quality", "toxic")
@@ -103,6 +103,13 @@ def phrases(spark: SparkSession, base: str) -> DataFrame:
     return collocations.find_collocations(read_table(spark, base, "documents"))
 
 
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that stand earlier."""
+    ship_package(spark)
+    found = earlier_text.remove_earlier_text(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The first four whitened components of each embedding."""
     ship_package(spark)

@@ -39,6 +39,14 @@ STEPS = 300
 _CLEAN = {b: " " for b in range(128) if not chr(b).isalpha()}
 
 
+def _columns(owner: np.ndarray, bucket: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marks found among ``buckets``: text number and place in ``buckets`` of each."""
+    place = np.full(MARKS << BUCKETS_LOG2, -1, np.int32)
+    place[buckets] = np.arange(len(buckets))
+    at = place[bucket]
+    return owner[at >= 0], at[at >= 0]
+
+
 @dataclass
 class Model:
     """One category's regression: word buckets with a weight, weights of earlier categories, and the constant."""
@@ -48,8 +56,10 @@ class Model:
     earlier: np.ndarray
     constant: float
 
-    def probability(self, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(words @ self.weights + earlier @ self.earlier + self.constant)))
+    def probability(self, owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Of each text, by its marks and by the probabilities of the categories before."""
+        rows, at = _columns(owner, bucket, self.buckets)
+        return 1 / (1 + np.exp(-(np.bincount(rows, self.weights[at], len(earlier)) + earlier @ self.earlier + self.constant)))
 
 
 @dataclass
@@ -82,31 +92,33 @@ def _mark_buckets(texts: Iterable[str | None], models: Sequence[Model] = ()) ->
             np.concatenate((bucket, bucket[again] + 1, bucket[often] + 2))
 
 
-def _holds(count: int, owner: np.ndarray, bucket: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Which texts (rows) hold which of the sorted buckets (columns)."""
-    matrix = np.zeros((count, len(buckets)), np.float32)
-    if len(buckets):
-        at = np.minimum(np.searchsorted(buckets, bucket), len(buckets) - 1)
-        hit = buckets[at] == bucket
-        matrix[owner[hit], at[hit]] = 1
-    return matrix
+def _descend(rows: np.ndarray, columns: np.ndarray, others: np.ndarray, target: np.ndarray, weights: np.ndarray,
+             penalty: np.ndarray) -> np.ndarray:
+    """Logistic regression with absolute and squared penalty, by accelerated proximal steps.
+
+    The matrix is 1 at ``rows, columns``, which is all that is kept of it; the columns ``others`` follow in full.
+    """
+    k, n = len(weights) - others.shape[1], len(target)
+
+    def forward(w: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, w[columns], n) + others @ w[k:]
 
+    def back(r: np.ndarray) -> np.ndarray:
+        return np.concatenate((np.bincount(columns, r[rows], k), others.T @ r))
 
-def _descend(x: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Logistic regression with absolute and squared penalty, by accelerated proximal steps."""
-    direction, size = np.ones(x.shape[1], np.float32), 1.0
+    direction, size = np.ones(len(weights)), 1.0
     for _ in range(20):
-        direction = x.T @ (x @ direction)
+        direction = back(forward(direction))
         size = np.linalg.norm(direction)
         direction /= size
-    step = 1 / (0.3 * size / len(x) + penalty.max())
+    step = 1 / (0.3 * size / n + penalty.max())
     ahead, before, speed = weights, weights, 1.0
     for _ in range(STEPS):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - target) / len(x) + penalty * ahead
+        slope = back(1 / (1 + np.exp(-forward(ahead))) - target) / n + penalty * ahead
         moved = ahead - step * slope
-        weights = (np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)).astype(np.float32)
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
         faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
-        ahead, before, speed = (weights + (speed - 1) / faster * (weights - before)).astype(np.float32), weights, faster
+        ahead, before, speed = weights + (speed - 1) / faster * (weights - before), weights, faster
     return weights
 
 
@@ -116,20 +128,19 @@ def _fit(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, y: np.ndarr
     Marks whose own gradient at the constant model is far below the penalty would get no weight and are left out.
     """
     rate = np.clip(y[use].mean(), 1e-3, 1 - 1e-3)
-    pull = np.bincount(bucket, weights=((y - rate) * use)[owner], minlength=MARKS << BUCKETS_LOG2) / use.sum()
+    pull = np.bincount(bucket, ((y - rate) * use)[owner], MARKS << BUCKETS_LOG2) / use.sum()
     buckets = np.flatnonzero(np.abs(pull) > least / 2)
-    x = np.hstack((_holds(len(y), owner, bucket, buckets), earlier, np.ones((len(y), 1))), dtype=np.float32)[use]
-    target, penalty = y[use].astype(np.float32), np.full(x.shape[1], least, np.float32)
-    penalty[-1] = 0
-    weights = np.zeros(x.shape[1], np.float32)
-    weights[-1] = np.log(rate / (1 - rate))
-    weights = _descend(x, target, weights, penalty)
-    chosen = weights != 0
-    chosen[-1] = True
-    weights[chosen] = _descend(x[:, chosen], target, weights[chosen], REFIT * penalty[chosen])
-    k, weights = len(buckets), weights.astype(float)
-    used = weights[:k] != 0
-    return Model(buckets[used], weights[:k][used], weights[k:-1], float(weights[-1]))
+    rows, columns = _columns(owner, bucket, buckets)
+    rows, columns = (np.cumsum(use) - 1)[rows[use[rows]]], columns[use[rows]]
+    others, k = np.column_stack((earlier, np.ones(len(y))))[use], len(buckets)
+    weights, penalty = np.zeros(k + others.shape[1]), np.full(k + others.shape[1], least)
+    weights[-1], penalty[-1] = np.log(rate / (1 - rate)), 0
+    weights = _descend(rows, columns, others, y[use], weights, penalty)
+    used = np.flatnonzero(weights[:k])
+    place, kept = np.cumsum(weights[:k] != 0) - 1, weights[columns] != 0
+    again = np.concatenate((used, np.arange(k, len(weights))))
+    weights = _descend(rows[kept], place[columns[kept]], others, y[use], weights[again], REFIT * penalty[again])
+    return Model(buckets[used], weights[:len(used)], weights[len(used):-1], float(weights[-1]))
 
 
 def _loss(p: np.ndarray, y: np.ndarray) -> float:
@@ -149,8 +160,8 @@ def train(texts: Sequence[str | None], labels: np.ndarray, folds: np.ndarray) ->
         return None
     done, owners, buckets = 0, [], []
     for count, owner, bucket in _mark_buckets(texts):
-        owners.append(owner + done)
-        buckets.append(bucket)
+        owners.append((owner + done).astype(np.int32))
+        buckets.append(bucket.astype(np.int32))
         done += count
     owner, bucket = np.concatenate(owners), np.concatenate(buckets)
     models, earlier = [], np.zeros((len(labels), 0))
@@ -161,7 +172,7 @@ def train(texts: Sequence[str | None], labels: np.ndarray, folds: np.ndarray) ->
             for fold in np.unique(folds):
                 out = folds == fold
                 model = _fit(owner, bucket, earlier, y, ~out | out.all(), penalty)
-                unseen[out] = model.probability(_holds(len(y), owner, bucket, model.buckets)[out], earlier[out])
+                unseen[out] = model.probability(owner, bucket, earlier)[out]
             tried.append((_loss(unseen, y), penalty, unseen))
         _, penalty, unseen = min(tried, key=lambda t: t[:2])
         models.append(_fit(owner, bucket, earlier, y, np.ones(len(y), bool), penalty))
@@ -197,8 +208,7 @@ def score_texts(texts: Iterable[str | None], chain: Chain) -> np.ndarray:
     for count, owner, bucket in _mark_buckets(texts, chain.models):
         earlier = np.zeros((count, 0))
         for model in chain.models:
-            words = _holds(count, owner, bucket, model.buckets)
-            earlier = np.column_stack((earlier, model.probability(words, earlier)))
+            earlier = np.column_stack((earlier, model.probability(owner, bucket, earlier)))
         rows.append(earlier)
     return np.concatenate(rows)
 

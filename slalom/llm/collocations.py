@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .columns import saved, text_of
-from .runs import BLOCK_BYTES, mixed, run_hashes, word_hashes
+from .runs import mixed, run_hashes, word_hashes
 
 LONGEST, LEAST = 5, 100
 SHARDS = 4
 BITS_LOG2 = 26
+BLOCK_BYTES = 1 << 23
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 

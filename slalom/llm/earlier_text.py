@@ -30,7 +30,7 @@ from .columns import saved, text_of
 from .runs import lowest, mixed, run_hashes
 
 LENGTH, ANCHOR = 100, 16
-CROWD = 50_000
+CROWD = 1_000_000
 BLOCK_BYTES = 1 << 21
 _PLACE = np.uint64((1 << 23) - 1)
 _BYTE = np.random.default_rng(23).integers(1, 2 ** 64, 256, np.uint64)

@@ -7,9 +7,9 @@ they have in common, in order and within the band that the threshold allows, ove
 are linked, and a class is everything that links connect.
 
 Equal texts are collapsed first, so thousands of copies are compared once.  A set of texts with one sketch is never
-paired in full: each round compares its members with one centre, and leaves out texts already in the centre's class.
-Rounds go on with new centres until one finds no further link.  Texts of sets that still hold several classes are then
-joined on their rare runs, which finds every pair that is left.
+paired in full: each of two rounds compares its members with one centre, and leaves out texts already in the centre's class and
+those whose length alone rules the threshold out.  Texts of sets that still hold several classes are then joined on their rare
+runs, which finds every pair that is left.
 
 A text of one to four words is one run.  A null text is empty; empty texts are one class.  A document is
 its id and its words: texts that share an id, or have none, are documents of their own.  A null id is larger than others.
@@ -29,6 +29,7 @@ from .columns import WHITE, saved, text_of
 from .runs import mixed, run_hashes, word_hashes
 
 RUN, SKETCHES, LOWEST, SIMILARITY = 5, 16, 3, 0.8
+ROUNDS = 2
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 64, SKETCHES, np.uint64)
 
 
@@ -43,8 +44,7 @@ def labelled_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     return runs, mixed(runs + occurrence * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(text: str) -> np.ndarray:
-    runs, labelled = labelled_runs(text)
+def sketches(runs: np.ndarray, labelled: np.ndarray) -> np.ndarray:
     if len(runs) <= LOWEST:
         places = np.tile(np.arange(len(runs)), (SKETCHES, 1))
     else:
@@ -57,8 +57,9 @@ def sketches(text: str) -> np.ndarray:
 
 def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "hash": batch["hash"],
-                            "keys": [sketches(text) for text in batch["text"]]})
+        runs = [labelled_runs(text) for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "hash": batch["hash"], "size": [len(r[0]) for r in runs],
+                            "keys": [sketches(*r) for r in runs]})
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -144,11 +145,11 @@ def _words_hash(text_col: str) -> Column:
 def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, hash, first`` of each row; ``first`` has the id and the hash of the document that its class keeps."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"), _words_hash(text_col).alias("hash"))
-    rows = saved(texts.mapInPandas(_sketch_batches, "doc_id long, hash string, keys array<long>"), "near-sketches")
+    rows = saved(texts.mapInPandas(_sketch_batches, "doc_id long, hash string, size int, keys array<long>"), "near-sketches")
     # Ids of documents can be null or stand for several texts, so each distinct text gets a number of its own.
-    distinct = saved(rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    distinct = saved(rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("keys").alias("keys"))
                      .withColumn("id", F.monotonically_increasing_id()), "near-distinct")
-    keyed = distinct.select("id", F.posexplode("keys").alias("sketch", "key"))
+    keyed = distinct.select("id", "size", F.posexplode("keys").alias("sketch", "key"))
     shared = keyed.groupBy("sketch", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = saved(keyed.join(shared, ["sketch", "key"]), "near-members")
     classes = saved(members.select("id").distinct().withColumn("class", F.col("id")), "near-classes")
@@ -166,19 +167,18 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return saved(classes.join(lower.toDF("class", "label"), "class", "left")
                      .select("id", F.coalesce("label", "class").alias("class")), "near-classes")
 
-    turn = 0
-    while True:
+    for turn in range(ROUNDS):
         now = members.join(classes, "id")
         # The first centre is the smallest id, the same in all sketches of a class; later ones differ by sketch.
         order = F.xxhash64(F.lit(turn), "sketch", "id") if turn else F.col("id")
-        centres = now.groupBy("sketch", "key").agg(F.min_by(F.struct("id", "class"), order).alias("centre"))
-        pairs = now.join(centres, ["sketch", "key"]).filter(F.col("centre.class") != F.col("class")) \
+        centres = now.groupBy("sketch", "key").agg(F.min_by(F.struct("id", "class", "size"), order).alias("centre"))
+        alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size") - 1e-9
+        pairs = now.join(centres, ["sketch", "key"]).filter((F.col("centre.class") != F.col("class")) & alike) \
             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
         links = verified(pairs)
         if links.isEmpty():
             break
         classes = joined(links)
-        turn += 1
     # Of three or more texts with one sketch, some pairs may not have been compared.
     partly = members.join(classes, "id").groupBy("sketch", "key") \
         .agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).filter("n > 2 and low < high")

@@ -8,8 +8,10 @@ requests interact only through the students and groups they touch.  Requests
 and the requested students' active memberships are therefore split into
 connected components over those entities (per week when only weekly moves are
 involved) and each component is replayed in order, in parallel with the others.
-Capacity counts of target groups are pre-aggregated by Spark, so a component
-carries only its requests and the memberships of its own students.
+A group ties its requests together only in weeks in which it may or may not fill up:
+where all requested additions fit, or too few members can leave, every outcome is
+known beforehand.  Capacity counts of target groups are pre-aggregated by Spark, so a
+component carries only its requests and the memberships of its own students.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from .graph import connected_components
 from .joins import lookup_join
 from .ordered import map_components
 
+CAPACITY_MODES = ["week", "entity"]
 MEMBERSHIP_KINDS = ["move", "bulk_move", "logged_move", "add_member", "remove_member"]
 
 S, L, I, B, TS = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.TimestampNTZType()
@@ -43,6 +46,10 @@ def _wk(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("~"))
 
 
+def _group_key(week: Column) -> Column:
+    return F.concat_ws("|", F.lit("g"), "group_id", _wk(week))
+
+
 def _request_keys(req: DataFrame, mode: str) -> DataFrame:
     """Entity keys each request touches, under the given partitioning mode."""
     ids = req.select("request_seq", "week_number", "group_id", "from_group_id",
@@ -50,9 +57,7 @@ def _request_keys(req: DataFrame, mode: str) -> DataFrame:
     first = req.select("request_seq", "week_number", "group_id", F.get(F.col("student_ids"), 0).alias("sid"))
     if mode == "week":
         keys = [ids.select("request_seq", F.concat_ws("|", F.lit("s"), "sid", _wk(F.col("week_number"))).alias("key"))
-                .filter(F.col("sid").isNotNull()),
-                req.select("request_seq", F.concat_ws("|", F.lit("g"), "group_id", _wk(F.col("week_number")))
-                           .alias("key")).filter(F.col("group_id").isNotNull())]
+                .filter(F.col("sid").isNotNull())]
     elif mode == "pair":
         keys = [first.select("request_seq", F.concat_ws("|", F.lit("p"), "sid", "group_id").alias("key"))
                 .filter(F.col("sid").isNotNull() & F.col("group_id").isNotNull())]
@@ -61,11 +66,9 @@ def _request_keys(req: DataFrame, mode: str) -> DataFrame:
                 .filter(F.col("sid").isNotNull())]
     else:
         keys = [ids.select("request_seq", F.concat_ws("|", F.lit("s"), "sid").alias("key"))
-                .filter(F.col("sid").isNotNull()),
-                req.select("request_seq", F.concat_ws("|", F.lit("g"), "group_id").alias("key"))
-                .filter(F.col("group_id").isNotNull()),
-                req.select("request_seq", F.concat_ws("|", F.lit("g"), "from_group_id").alias("key"))
-                .filter(F.col("from_group_id").isNotNull())]
+                .filter(F.col("sid").isNotNull())]
+    if mode in CAPACITY_MODES:
+        keys.append(req.filter("tied").select("request_seq", _group_key(F.col("opened_week")).alias("key")))
     keys.append(req.select("request_seq", F.concat(F.lit("q|"), F.col("request_seq").cast("string")).alias("key")))
     out = keys[0]
     for k in keys[1:]:
@@ -77,25 +80,45 @@ def _membership_keys(rows: DataFrame, mode: str) -> DataFrame:
     """Keys of the requested students' memberships.
 
     A membership always belongs with its student.  It ties to its group only
-    when that group (and week) is the target of a move or bulk move, because
-    only those groups' counts are read; ``rows.linked`` says so.
+    when that group may fill up in its week; ``rows.linked`` says so.
     """
     node = F.concat(F.lit("m"), F.col("id"))
     if mode == "week":
         own = F.concat_ws("|", F.lit("s"), "student_id", _wk(F.col("week_number")))
-        group = F.concat_ws("|", F.lit("g"), "group_id", _wk(F.col("week_number")))
     elif mode == "pair":
-        own, group = F.concat_ws("|", F.lit("p"), "student_id", "group_id"), None
-    elif mode == "student":
-        own, group = F.concat_ws("|", F.lit("s"), "student_id"), None
+        own = F.concat_ws("|", F.lit("p"), "student_id", "group_id")
     else:
-        own, group = F.concat_ws("|", F.lit("s"), "student_id"), F.concat_ws("|", F.lit("g"), "group_id")
-    out = rows.select(node.alias("node"), own.alias("key"))
-    if group is not None:
-        out = out.unionByName(rows.filter(F.col("linked")).select(node.alias("node"), group.alias("key")))
+        own = F.concat_ws("|", F.lit("s"), "student_id")
+    out = rows.select(node.alias("node"), own.alias("key")) \
+        .unionByName(rows.filter("linked").select(node.alias("node"), _group_key(F.col("week_number")).alias("key")))
     return out.filter(F.col("key").isNotNull())
 
 
+def with_room(req: DataFrame, memberships: DataFrame, live: DataFrame) -> DataFrame:
+    """Keep a group's ``max_size`` only where the order of requests decides who still fits; ``tied`` says where.
+
+    The members at the start and all requested additions bound a group's size from above; without the members that any
+    request names (``live``) they bound it from below.  A group that cannot fill up has no limit (null), and one that stays full
+    has the limit -1, which nothing passes.
+    """
+    def members(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col("group_id").alias("m_group"), F.col("week_number").alias("m_week")) \
+            .agg(F.count(F.lit(1)).alias(name))
+
+    opened = req.withColumn("opened_week", F.when(F.col("kind") != "logged_move", F.col("week_number")))
+    wanted = opened.filter((F.col("max_size") > 0) & (F.col("kind") != "remove_member")) \
+        .groupBy("group_id", "opened_week", "max_size") \
+        .agg(F.sum(F.when(F.col("kind") == "bulk_move", F.size("student_ids")).otherwise(1)).alias("wanted"))
+    for rows, name in ((memberships.filter("is_active"), "members"), (live, "leaving")):
+        same = F.col("group_id").eqNullSafe(F.col("m_group")) & F.col("opened_week").eqNullSafe(F.col("m_week"))
+        wanted = wanted.join(members(rows, name), same, "left").drop("m_group", "m_week").fillna(0, [name])
+    limit = F.when(F.col("members") - F.col("leaving") >= F.col("max_size"), -1) \
+        .when(F.col("members") + F.col("wanted") > F.col("max_size"), F.col("max_size"))
+    room = wanted.select(F.col("group_id").alias("r_group"), F.col("opened_week").alias("r_week"), limit.cast("int").alias("limit"))
+    return opened.drop("max_size").join(room, (F.col("group_id") == F.col("r_group")) & F.col("opened_week").eqNullSafe(F.col("r_week")), "left") \
+        .drop("r_group", "r_week").withColumnRenamed("limit", "max_size").withColumn("tied", F.coalesce(F.col("max_size") > 0, F.lit(False)))
+
+
 def prepared_requests(board_requests: DataFrame, kinds: list[str], students: DataFrame,
                       groups: DataFrame) -> DataFrame:
     """Distinct requests with target-group facts and, per listed student, whether it exists and its program."""
@@ -260,15 +283,9 @@ def replay_requests(board_requests: DataFrame, memberships: DataFrame, students:
     req = prepared_requests(board_requests, kinds, students, groups).checkpoint(eager=True)
     requested = req.select(F.explode("student_ids").alias("student_id")).distinct()
     live = memberships.filter(F.col("is_active") == F.lit(True)).join(requested, "student_id", "left_semi")
-    targets_all = req.filter(F.col("kind").isin("move", "bulk_move") & F.col("group_id").isNotNull()) \
-        .select(F.col("group_id").alias("_tg"), F.col("week_number").alias("_tw")).distinct()
-    if mode == "week":
-        cond = (live["group_id"] == targets_all["_tg"]) & live["week_number"].eqNullSafe(targets_all["_tw"])
-        flags = targets_all
-    else:
-        flags = targets_all.select("_tg").distinct()
-        cond = live["group_id"] == flags["_tg"]
-    linked = live.join(flags.withColumn("linked", F.lit(True)), cond, "left") \
+    req = with_room(req, memberships, live).checkpoint(eager=True)
+    tight = req.filter("tied").select(F.col("group_id").alias("_tg"), F.col("opened_week").alias("_tw")).distinct()
+    linked = live.join(tight.withColumn("linked", F.lit(True)), (live["group_id"] == tight["_tg"]) & live["week_number"].eqNullSafe(tight["_tw"]), "left") \
         .withColumn("linked", F.coalesce("linked", F.lit(False))).select(*live.columns, "linked")
     comps = connected_components(_request_keys(req, mode).unionByName(_membership_keys(linked, mode)))
     req_c = req.join(comps.filter(F.col("node").startswith("q"))
@@ -276,7 +293,7 @@ def replay_requests(board_requests: DataFrame, memberships: DataFrame, students:
                      "request_seq")
     mem_c = live.join(comps.filter(F.col("node").startswith("m"))
                       .select(F.expr("substring(node, 2)").alias("id"), "component"), "id")
-    targets = req_c.filter(F.col("kind").isin("move", "bulk_move")).select(
+    targets = req_c.filter(F.col("tied") & F.col("kind").isin("move", "bulk_move")).select(
         "component", F.col("group_id").alias("c_group"), F.col("week_number").alias("c_week")) \
         .filter(F.col("c_group").isNotNull()).distinct()
     active_counts = memberships.filter(F.col("is_active") == F.lit(True)).groupBy("group_id", "week_number") \

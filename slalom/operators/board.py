@@ -50,6 +50,17 @@ def _group_key(week: Column) -> Column:
     return F.concat_ws("|", F.lit("g"), "group_id", _wk(week))
 
 
+def _all_weeks(req: DataFrame) -> DataFrame:
+    """Students of whom a request concerns the memberships of every week."""
+    return req.filter(~F.col("kind").isin("move", "bulk_move")).select(F.get(F.col("student_ids"), 0).alias("_sid")).distinct()
+
+
+def _by_student(rows: DataFrame, student: str, all_weeks: DataFrame) -> DataFrame:
+    """Add the ``key`` of each row's student: for the row's week alone unless the student is one of ``all_weeks``."""
+    found = rows.join(all_weeks, rows[student] == all_weeks["_sid"], "left")
+    return found.withColumn("key", F.concat_ws("|", F.lit("s"), student, F.when(F.col("_sid").isNull(), _wk(F.col("week_number"))))).drop("_sid")
+
+
 def _request_keys(req: DataFrame, mode: str) -> DataFrame:
     """Entity keys each request touches, under the given partitioning mode."""
     ids = req.select("request_seq", "week_number", "group_id", "from_group_id",
@@ -65,8 +76,7 @@ def _request_keys(req: DataFrame, mode: str) -> DataFrame:
         keys = [first.select("request_seq", F.concat_ws("|", F.lit("s"), "sid").alias("key"))
                 .filter(F.col("sid").isNotNull())]
     else:
-        keys = [ids.select("request_seq", F.concat_ws("|", F.lit("s"), "sid").alias("key"))
-                .filter(F.col("sid").isNotNull())]
+        keys = [_by_student(ids.filter(F.col("sid").isNotNull()), "sid", _all_weeks(req)).select("request_seq", "key")]
     if mode in CAPACITY_MODES:
         keys.append(req.filter("tied").select("request_seq", _group_key(F.col("opened_week")).alias("key")))
     keys.append(req.select("request_seq", F.concat(F.lit("q|"), F.col("request_seq").cast("string")).alias("key")))
@@ -76,7 +86,7 @@ def _request_keys(req: DataFrame, mode: str) -> DataFrame:
     return out.select(F.concat(F.lit("q"), F.col("request_seq").cast("string")).alias("node"), "key")
 
 
-def _membership_keys(rows: DataFrame, mode: str) -> DataFrame:
+def _membership_keys(rows: DataFrame, mode: str, req: DataFrame) -> DataFrame:
     """Keys of the requested students' memberships.
 
     A membership always belongs with its student.  It ties to its group only
@@ -87,8 +97,10 @@ def _membership_keys(rows: DataFrame, mode: str) -> DataFrame:
         own = F.concat_ws("|", F.lit("s"), "student_id", _wk(F.col("week_number")))
     elif mode == "pair":
         own = F.concat_ws("|", F.lit("p"), "student_id", "group_id")
-    else:
+    elif mode == "student":
         own = F.concat_ws("|", F.lit("s"), "student_id")
+    else:
+        rows, own = _by_student(rows, "student_id", _all_weeks(req)), F.col("key")
     out = rows.select(node.alias("node"), own.alias("key")) \
         .unionByName(rows.filter("linked").select(node.alias("node"), _group_key(F.col("week_number")).alias("key")))
     return out.filter(F.col("key").isNotNull())
@@ -287,7 +299,7 @@ def replay_requests(board_requests: DataFrame, memberships: DataFrame, students:
     tight = req.filter("tied").select(F.col("group_id").alias("_tg"), F.col("opened_week").alias("_tw")).distinct()
     linked = live.join(tight.withColumn("linked", F.lit(True)), (live["group_id"] == tight["_tg"]) & live["week_number"].eqNullSafe(tight["_tw"]), "left") \
         .withColumn("linked", F.coalesce("linked", F.lit(False))).select(*live.columns, "linked")
-    comps = connected_components(_request_keys(req, mode).unionByName(_membership_keys(linked, mode)))
+    comps = connected_components(_request_keys(req, mode).unionByName(_membership_keys(linked, mode, req)))
     req_c = req.join(comps.filter(F.col("node").startswith("q"))
                      .select(F.expr("CAST(substring(node, 2) AS BIGINT)").alias("request_seq"), "component"),
                      "request_seq")

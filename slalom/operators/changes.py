@@ -8,11 +8,10 @@ request is the same request.  Writers store each result as a new version.
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import is_blank, strip_ws
 from .joins import lookup_join
@@ -58,7 +57,7 @@ def _week_plan(programs: DataFrame) -> DataFrame:
 
 
 def copy_week(programs: DataFrame, memberships: DataFrame, groups: DataFrame,
-              now: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+              now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Copy each program's current week into the next; returns ``(plan, new_memberships, copies)``.
 
     The week after the current one is cleared and refilled with active copies
@@ -215,48 +214,51 @@ def remove_programs(chosen, students, groups, memberships, weekly_names, weekly_
     return counts, tables
 
 
-def conform(df: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
-    """Add missing columns with their defaults and return columns in schema order and types."""
-    for field in schema.fields:
-        if field.name not in df.columns:
-            value = defaults.get(field.name)
-            df = df.withColumn(field.name, F.lit(value).cast(field.dataType))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def edit_groups(groups: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply base-group edits ``(edit_seq, group_id, action, value)`` in order.
+def edit_groups(groups: DataFrame, memberships: DataFrame, weekly_names: DataFrame, weekly_instructors: DataFrame,
+                edits: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Apply base-group edits ``(edit_seq, group_id, action, value)`` in order; returns ``(outcomes, new_tables)``.
 
     ``rename`` sets the name (trimmed; blank is refused), ``set_instructor`` sets
-    the instructor (blank clears it), ``delete`` removes the group.  The last
-    accepted edit of each field wins; a deleted group stays deleted.  Returns
-    ``(outcomes, new_groups)``.
+    the instructor (blank clears it), ``delete`` removes the group with its
+    memberships and overlays.  The last accepted edit of each field wins; edits of a
+    group that is unknown or already deleted are refused.
     """
+    def last(action: str, value) -> Column:
+        return F.max(F.when(F.col("action") == action, F.struct("edit_seq", value.alias("value"))))
+
     known = groups.select(F.col("id").alias("group_id"), F.lit(True).alias("_known"))
-    e = lookup_join(edits, known, "group_id", "left")
-    ok = F.col("_known") & (
-        (F.col("action") == "delete") | (F.col("action") == "set_instructor") |
-        ((F.col("action") == "rename") & ~is_blank("value")))
-    outcomes = e.select("edit_seq", "group_id", "action",
-                        F.when(ok, F.lit("applied")).otherwise(F.lit("refused")).alias("outcome"))
-    good = e.filter(ok)
-    last = good.groupBy("group_id").agg(
-        F.max_by(strip_ws("value"), F.when(F.col("action") == "rename", F.col("edit_seq"))).alias("_name"),
-        F.max(F.when(F.col("action") == "rename", F.col("edit_seq"))).alias("_rn"),
-        F.max_by(F.when(~is_blank("value"), strip_ws("value")),
-                 F.when(F.col("action") == "set_instructor", F.col("edit_seq"))).alias("_instr"),
-        F.max(F.when(F.col("action") == "set_instructor", F.col("edit_seq"))).alias("_is"),
-        F.max(F.when(F.col("action") == "delete", F.lit(True))).alias("_deleted"))
-    g = groups.join(last, groups["id"] == last["group_id"], "left")
-    new = g.filter(F.col("_deleted").isNull()).withColumn(
-        "name", F.when(F.col("_rn").isNotNull(), F.col("_name")).otherwise(F.col("name"))).withColumn(
-        "instructor", F.when(F.col("_is").isNotNull(), F.col("_instr")).otherwise(F.col("instructor"))) \
-        .select(*groups.columns)
-    return outcomes, new
-
-
-def _stamp(now) -> F.Column:
-    return F.lit(now).cast("timestamp_ntz") if now else F.current_timestamp().cast("timestamp_ntz")
+    deleted = edits.filter("action = 'delete'").groupBy("group_id").agg(F.min("edit_seq").alias("_deleted_at"))
+    e = lookup_join(lookup_join(edits, known, "group_id", "left"), deleted, "group_id", "left")
+    valid = F.col("action").isin("delete", "set_instructor") | ((F.col("action") == "rename") & ~is_blank("value"))
+    ok = F.coalesce(F.col("_known") & valid & F.coalesce(F.col("edit_seq") <= F.col("_deleted_at"), F.lit(True)), F.lit(False))
+    outcomes = e.select("edit_seq", "group_id", "action", F.when(ok, "applied").otherwise("refused").alias("outcome"))
+    fields = e.filter(ok).groupBy("group_id").agg(
+        last("rename", strip_ws("value")).alias("_name"),
+        last("set_instructor", F.when(~is_blank("value"), strip_ws("value"))).alias("_instructor"))
+    gone = e.filter(ok & (F.col("action") == "delete")).select("group_id").distinct()
+    new = groups.join(gone, groups["id"] == gone["group_id"], "left_anti").join(fields, groups["id"] == fields["group_id"], "left") \
+        .withColumn("name", F.coalesce("_name.value", "name")) \
+        .withColumn("instructor", F.when(F.col("_instructor").isNotNull(), F.col("_instructor.value")).otherwise(F.col("instructor")))
+    dependents = {"memberships": memberships, "weekly_names": weekly_names, "weekly_instructors": weekly_instructors}
+    return outcomes, {"lesson_groups": new.select(*groups.columns),
+                      **{name: table.join(gone, "group_id", "left_anti").select(*table.columns) for name, table in dependents.items()}}
+
+
+def _stamp(now) -> Column:
+    """One moment for all tables of a run, which are written one after another."""
+    return F.lit(str(now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))).cast("timestamp_ntz")
+
+
+def _new_group_ids(new: DataFrame, groups: DataFrame, stamp: Column, *names: str) -> DataFrame:
+    """Add ``new_id`` to groups told apart by ``program_id`` and ``names``.
+
+    The moment and the program's latest group take part, so no later run gives an id again, whatever was renamed or
+    deleted in between.
+    """
+    latest = groups.groupBy("program_id").agg(F.max(F.struct("created_at", "id")).alias("latest"))
+    parts = [F.col(c).cast("string") for c in ("program_id", *names)]
+    return new.join(latest, "program_id", "left").withColumn("new_id", F.concat(F.lit("grp-"), F.md5(F.concat_ws(
+        "|", *parts, F.coalesce("latest.id", F.lit("first")), stamp.cast("string"))))).drop("latest")
 
 
 def replace_week(programs, students, groups, memberships, weekly_names, weekly_instructors, dealt,
@@ -278,11 +280,8 @@ def replace_week(programs, students, groups, memberships, weekly_names, weekly_i
     placed = dealt.filter("placed")
     old_first = groups.join(first.select("program_id"), "program_id", "left_semi")
     kept_groups = groups.join(first.select("program_id"), "program_id", "left_anti")
-    # The latest stored group takes part in new ids, so a later run never repeats the id of a group that still exists.
-    latest = groups.groupBy("program_id").agg(F.max(F.struct("created_at", "id")).alias("latest"))
-    new_groups = placed.filter(F.col("group_id").isNull()).select("program_id", "code", "j", "group_name").distinct() \
-        .join(latest, "program_id", "left").withColumn("new_id", F.concat(F.lit("grp-"), F.md5(F.concat_ws(
-            "|", "program_id", "code", F.col("j").cast("string"), F.coalesce("latest.id", F.lit("first"))))))
+    new_groups = _new_group_ids(placed.filter(F.col("group_id").isNull()).select("program_id", "code", "j", "group_name").distinct(),
+                                groups, stamp, "code", "j")
     new_group_rows = new_groups.select(F.col("new_id").alias("id"), F.col("group_name").alias("name"), "program_id",
                                        F.lit("").alias("notes"), F.col("code").alias("ability_level"),
                                        stamp.alias("created_at"), F.lit(8).alias("max_size"),
@@ -310,18 +309,11 @@ def replace_week(programs, students, groups, memberships, weekly_names, weekly_i
 
 def replace_groups(students, groups, memberships, weekly_names, weekly_instructors, grouped,
                    keep_existing: bool = False, now=None) -> dict:
-    """Write a fresh first-word grouping; old groups go (with memberships and overlays) unless kept.
-
-    A new group's id also depends on the latest group of its name in the program, so keeping the old groups
-    any number of times never repeats an id.
-    """
+    """Write a fresh first-word grouping; old groups go (with memberships and overlays) unless kept."""
     stamp = _stamp(now)
     programs = students.filter(F.col("program_id").isNotNull()).select("program_id").distinct()
-    earlier = groups.groupBy("program_id", F.col("name").alias("group_name")).agg(
-        F.max(F.struct("created_at", "id")).alias("latest"))
-    new = grouped.select("program_id", "group_name").distinct().join(earlier, ["program_id", "group_name"], "left") \
-        .select("program_id", "group_name", F.concat(F.lit("grp-"), F.md5(F.concat_ws(
-            "|", "program_id", "group_name", F.coalesce("latest.id", F.lit("first"))))).alias("id"))
+    new = _new_group_ids(grouped.select("program_id", "group_name").distinct(), groups, stamp, "group_name") \
+        .withColumnRenamed("new_id", "id")
     new_rows = new.select("id", F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
                           F.regexp_extract("group_name", "^(.*) \\d+$", 1).alias("ability_level"),
                           stamp.alias("created_at"), F.lit(6).alias("max_size"),
@@ -346,12 +338,12 @@ def replace_groups(students, groups, memberships, weekly_names, weekly_instructo
 def join_labelled_groups(joining: DataFrame, groups: DataFrame, memberships: DataFrame, now=None) -> dict:
     """Add the students of ``joining(program_id, group_name, group_id, student_id)``; a null ``group_id`` is a new group."""
     stamp = _stamp(now)
-    new_id = F.concat(F.lit("grp-"), F.md5(F.concat_ws("|", F.lit("label"), "program_id", "group_name")))
-    new_groups = joining.filter(F.col("group_id").isNull()).select("program_id", "group_name").distinct().select(
-        new_id.alias("id"), F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
+    new = _new_group_ids(joining.filter(F.col("group_id").isNull()).select("program_id", "group_name").distinct(), groups, stamp, "group_name")
+    new_groups = new.select(
+        F.col("new_id").alias("id"), F.col("group_name").alias("name"), "program_id", F.lit("").alias("notes"),
         F.regexp_extract("group_name", r"^(.*?)\d+$", 1).alias("ability_level"), stamp.alias("created_at"),
         F.lit(None).cast("int").alias("max_size"), F.lit(None).cast("string").alias("instructor"))
-    members = joining.withColumn("group_id", F.coalesce("group_id", new_id)).select(
+    members = joining.join(new, ["program_id", "group_name"], "left").withColumn("group_id", F.coalesce("group_id", "new_id")).select(
         F.concat(F.lit("lb-"), F.md5(F.concat_ws("|", "student_id", "group_id"))).alias("id"), "student_id", "group_id",
         F.lit(None).cast("int").alias("week_number"), stamp.alias("joined_at"),
         F.lit(None).cast("timestamp_ntz").alias("left_at"), F.lit(True).alias("is_active"))

@@ -43,27 +43,18 @@ def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
                       F.lit(total).cast("bigint").alias("total_rows"))
 
 
-def profile_columns_approx(df: DataFrame, columns: list[str], rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """As :func:`profile_columns` with HyperLogLog++ distinct counts.
+def profile_columns_approx(df: DataFrame, columns: list[str], sketch_log2: int = 14) -> DataFrame:
+    """As :func:`profile_columns` in one pass, with distinct counts from mergeable theta sketches.
 
-    Columns whose estimate is below ``exact_below`` are counted exactly (their
-    distinct values are few, so this is cheap), which makes small counts exact.
+    A sketch keeps up to ``2^sketch_log2`` hashes: counts below that are exact, larger ones have a relative standard error
+    below 1%.
     """
-    total = df.count()
-    cells = long_form(df, columns)
-    present = cells.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-    stats = present.groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"),
-                                               F.approx_count_distinct("value", rsd).alias("approx"))
-    small = stats.filter(F.col("approx") < exact_below).select("column_name")
-    exact = present.join(F.broadcast(small), "column_name", "left_semi") \
-        .groupBy("column_name").agg(F.count_distinct("value").alias("exact"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(stats, "column_name", "left").join(exact, "column_name", "left")
-    non_null = F.coalesce("non_null", F.lit(0)).cast("bigint")
-    return out.select("column_name", non_null.alias("non_null"),
-                      (F.lit(100.0) * non_null / F.lit(total if total else 1)).alias("fill_pct"),
-                      F.coalesce("exact", "approx", F.lit(0)).cast("double").alias("approx_distinct"))
+    present = {c: F.when(F.col(f"`{c}`").cast("string") != "", F.col(f"`{c}`").cast("string")) for c in columns}
+    facts = [F.struct(F.lit(c).alias("column_name"), F.count(v).alias("non_null"),
+                      F.theta_sketch_estimate(F.theta_sketch_agg(v, sketch_log2)).alias("distinct")) for c, v in present.items()]
+    found = df.agg(F.count(F.lit(1)).alias("total"), F.array(*facts).alias("facts")).select("total", F.explode("facts").alias("f"))
+    return found.select("f.column_name", "f.non_null", (F.lit(100.0) * F.col("f.non_null") / F.greatest("total", F.lit(1))).alias("fill_pct"),
+                        F.coalesce("f.distinct", F.lit(0)).cast("double").alias("approx_distinct"))
 
 
 def grouping_columns(columns: list[str]) -> list[str]:
@@ -83,12 +74,10 @@ def profile_value_domains(df: DataFrame, limit: int = 20) -> DataFrame:
 
     A column without values has an empty list.
     """
-    cells = long_form(df, df.columns).filter(F.col("value").isNotNull()).select("column_name", "value")
-    pairs = cells.distinct()
-    large = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= limit) \
-        .select("column_name")
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string") \
-        .join(large, "column_name", "left_anti")
-    # The names are one row per column, and only columns with few values are collected.
-    return pairs.join(F.broadcast(names), "column_name", "right").groupBy("column_name") \
-        .agg(F.array_sort(F.collect_list("value")).alias("values"))
+    # Small counts are near exact in the estimate, so no column below the limit is left out, and no wide one is collected.
+    estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`").cast("string")).alias(f"n{i}") for i, c in enumerate(df.columns)]).first()
+    narrow = [c for c, n in zip(df.columns, estimates) if n < 2 * limit + 10]
+    sets = [F.struct(F.lit(c).alias("column_name"), F.array_sort(F.collect_set(F.col(f"`{c}`").cast("string"))).alias("values")) for c in narrow]
+    listed = df.agg(F.array(*sets).alias("columns")).select(F.explode("columns").alias("c")).select("c.*") if sets else \
+        df.sparkSession.createDataFrame([], "column_name string, values array<string>")
+    return listed.filter(F.size("values") < limit)

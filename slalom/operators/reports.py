@@ -138,10 +138,10 @@ def student_directory(students, memberships, groups) -> DataFrame:
                     F.coalesce(F.col("group_name"), F.lit("Ungrouped")).alias("group_name")))
 
 
-def unassigned_students(students, programs, memberships, groups) -> DataFrame:
-    """Students with no active membership in their program's groups for its current week."""
-    p = programs.select(F.col("id").alias("program_id"),
-                        current_of(F.col("current_week")).alias("week_number")).dropDuplicates(["program_id"])
+def unassigned_students(students, programs, memberships, groups, weeks: DataFrame | None = None) -> DataFrame:
+    """Students with no active membership in their program's groups for its current week, or for each of ``weeks``."""
+    p = weeks or programs.select(F.col("id").alias("program_id"),
+                                 current_of(F.col("current_week")).alias("week_number")).dropDuplicates(["program_id"])
     s = lookup_join(students.select(F.col("id").alias("student_id"), "program_id"), p, "program_id", "inner")
     g = groups.select(F.col("id").alias("group_id"), "program_id")
     placed = lookup_join(active_memberships(memberships).filter(F.col("week_number").isNotNull()),

@@ -139,22 +139,20 @@ def latest_upload(bookings: DataFrame) -> DataFrame:
     return bookings.join(F.broadcast(top), "source_file", "left_semi")
 
 
-def replace_roster(bookings: DataFrame, as_of=DEFAULT_AS_OF, k: int = GROUP_SIZE):
-    """New students, groups and week-1 memberships from the latest upload's grouping.
+def replace_roster(grouped: DataFrame) -> dict[str, DataFrame]:
+    """New students, groups and week-1 memberships from the grouped rows of one upload, and the rejected rows.
 
-    Returns ``(students, groups, memberships, rejected)``.  A student is one per
-    distinct all-digit trimmed CustomerID (its first row wins); other rows are
-    rejected.
+    A student is one per number in CustomerID (its first row wins); rows whose trimmed id is not all digits, or
+    too large for a 64-bit number, are rejected.
     """
-    grouped = stage_upload(latest_upload(bookings), as_of, k)
     cid = strip_ws("CustomerID")
-    valid = grouped.withColumn("_cid", cid).withColumn("_ok", F.col("_cid").rlike(r"^\d+$"))
-    rejected = valid.filter(~F.coalesce(F.col("_ok"), F.lit(False))).drop("_cid", "_ok")
-    firsts = (valid.filter(F.col("_ok"))
+    valid = grouped.withColumn("_cid", F.when(cid.rlike(r"^\d+$"), cid).try_cast("bigint"))
+    rejected = valid.filter("_cid is null").drop("_cid")
+    firsts = (valid.filter("_cid is not null")
               .groupBy("_cid")
               .agg(F.min_by(F.struct("ingest_seq", "proposed_group", "CustomerName", "ability",
                                      "birth_date"), "ingest_seq").alias("r")))
-    students = firsts.select(F.col("_cid").try_cast("bigint").alias("customer_id"),
+    students = firsts.select(F.col("_cid").alias("customer_id"),
                              F.col("r.CustomerName").alias("name"),
                              F.col("r.birth_date").alias("birth_date"),
                              F.col("r.ability").alias("ability"),
@@ -163,4 +161,4 @@ def replace_roster(bookings: DataFrame, as_of=DEFAULT_AS_OF, k: int = GROUP_SIZE
     groups = grouped.select(F.col("proposed_group").alias("code"), "ability").distinct()
     memberships = students.select("customer_id", "group_code", F.lit(1).alias("week"),
                                   F.lit(True).alias("is_active"))
-    return students, groups, memberships, rejected
+    return {"students": students, "lesson_groups": groups, "memberships": memberships, "rejected_rows": rejected}

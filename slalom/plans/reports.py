@@ -7,17 +7,32 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF
 from ..operators import reports as r
-from ..tables import Tables
+from ..tables import Tables, table_path
 
 
 def program_weeks(spark: SparkSession, base: str) -> DataFrame:
     return r.program_weeks(Tables(spark, base).programs)
 
 
-def weekly_board(spark: SparkSession, base: str) -> DataFrame:
+def _written(out: str | None, **tables: DataFrame) -> None:
+    for name, table in tables.items() if out else ():
+        table.write.mode("errorifexists").parquet(table_path(out, name))
+
+
+def weekly_board(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every group in every week, with its display name, instructor and members.
+
+    With ``out`` set, the board is written there with what a page of it needs further: the week that each request
+    means, and the students without a group in the weeks requested.
+    """
     t = Tables(spark, base)
-    return r.weekly_board(t.lesson_groups, t.programs, t.memberships, t.weekly_names,
-                          t.weekly_instructors, t.staff, t.students)
+    board = r.weekly_board(t.lesson_groups, t.programs, t.memberships, t.weekly_names,
+                           t.weekly_instructors, t.staff, t.students)
+    requested = r.resolve_week(t.board_requests, t.lesson_groups, t.programs)
+    weeks = requested.select("program_id", F.col("resolved_week").alias("week_number")).dropna().distinct()
+    _written(out, weekly_board=board, requested_weeks=requested,
+             unassigned_students=r.unassigned_students(t.students, t.programs, t.memberships, t.lesson_groups, weeks))
+    return board
 
 
 def group_occupancy(spark: SparkSession, base: str) -> DataFrame:
@@ -79,11 +94,16 @@ def quality_counts(spark: SparkSession, base: str) -> DataFrame:
     return r.quality_counts(Tables(spark, base).students)
 
 
-def diagnostics_report(spark: SparkSession, base: str, program_id: str | None = None) -> DataFrame:
-    """The diagnostics command: per program counts, for one program or all."""
+def diagnostics_report(spark: SparkSession, base: str, program_id: str | None = None, out: str | None = None) -> DataFrame:
+    """The diagnostics command: per program counts, for one program or all.
+
+    With ``out`` set, the report is written there, with the assignments of each week beside it.
+    """
     t = Tables(spark, base)
-    out = r.diagnostics(t.programs, t.students, t.lesson_groups, t.memberships)
-    return out.filter(F.col("program_id") == program_id) if program_id else out
+    programs = t.programs.filter(F.col("id") == program_id) if program_id else t.programs
+    report = r.diagnostics(programs, t.students, t.lesson_groups, t.memberships)
+    _written(out, diagnostics=report, weekly_assignments=r.weekly_assignment_counts(programs, t.lesson_groups, t.memberships))
+    return report
 
 
 def distinct_abilities(spark: SparkSession, base: str) -> DataFrame:

@@ -7,15 +7,45 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import DEFAULT_AS_OF
 from ..operators import staging
-from ..tables import Tables
+from ..session import stored
+from ..tables import Tables, table_path
 
 
-def stage_upload(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per booking row: ability, age at program start and proposed group."""
+def stage_upload(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Per booking row: ability, age at program start and proposed group.
+
+    With ``out`` set, the whole upload is carried out from this one grouping: the report bundle is written below ``reports``
+    and the roster that the latest upload makes below ``roster``.
+    """
     grouped = staging.stage_upload(Tables(spark, base).booking_export, as_of)
+    if out:
+        grouped = stored(grouped, "staged-upload")
+        _write_bundle(staging.report_bundle(grouped), f"{out}/reports")
+        _write_roster(staging.replace_roster(staging.latest_upload(grouped)), f"{out}/roster")
     return grouped.select("ingest_seq", "source_file", "ability", "age", "proposed_group")
 
 
+# What puts the rows of each report table in ability, age and name order.
+BUNDLE_ORDER = {
+    "summary": ["Ability", "AvgAge", "ProposedGroupID"],
+    "instructors": ["Ability", "ProposedGroupID"],
+    "profiles": ["Ability", "Age", "CustomerName"],
+    "groups": ["Ability", "Age", "CustomerName"],
+}
+
+
+def _write_bundle(bundle: dict[str, DataFrame], out: str) -> None:
+    """One folder per table and file; part files follow each other in row order."""
+    for name, table in bundle.items():
+        table.orderBy("source_file", *BUNDLE_ORDER.get(name, [])) \
+            .write.mode("errorifexists").partitionBy("source_file").parquet(f"{out}/{name}")
+
+
+def _write_roster(tables: dict[str, DataFrame], out: str) -> None:
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(table_path(out, name))
+
+
 def group_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per file and proposed group: ability, students with a customer id, mean age."""
     grouped = staging.stage_upload(Tables(spark, base).booking_export, as_of)
@@ -33,15 +63,15 @@ def export_report_bundle(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     """Row count and column list of each of the six report tables per file.
 
     With ``out`` set, each table is also written, one folder per table,
-    partitioned by file.
+    partitioned by file, its rows in ability, age and name order.
     """
     grouped = staging.stage_upload(Tables(spark, base).booking_export, as_of)
     bundle = staging.report_bundle(grouped)
     files = grouped.select("source_file").distinct()
     parts = []
+    if out:
+        _write_bundle(bundle, out)
     for name, table in bundle.items():
-        if out:
-            table.write.mode("errorifexists").partitionBy("source_file").parquet(f"{out}/{name}")
         columns = [c for c in table.columns if c != "source_file"]
         counts = table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(files.join(counts, "source_file", "left").select(
@@ -61,14 +91,10 @@ def replace_roster(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     With ``out`` set, the new students, groups and memberships are written to
     that folder, which must not hold such tables yet, with the rejected rows beside them.
     """
-    students, groups, memberships, rejected = staging.replace_roster(
-        Tables(spark, base).booking_export, as_of)
+    tables = staging.replace_roster(staging.stage_upload(staging.latest_upload(Tables(spark, base).booking_export), as_of))
     if out:
-        students.write.mode("errorifexists").parquet(f"{out}/students.parquet")
-        groups.write.mode("errorifexists").parquet(f"{out}/lesson_groups.parquet")
-        memberships.write.mode("errorifexists").parquet(f"{out}/memberships.parquet")
-        rejected.write.mode("errorifexists").parquet(f"{out}/rejected_rows.parquet")
-    return memberships
+        _write_roster(tables, out)
+    return tables["memberships"]
 
 
 # DuckDB statement of the staged grouping, shared by the staged-upload checks.

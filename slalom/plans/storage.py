@@ -6,7 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..session import scratch_path
-from ..tables import ROSTER_TABLES, SCHEMAS, Tables
+from ..tables import ROSTER_TABLES, SCHEMAS, Tables, read_conformed, table_path
+
+
+def conform_schema(spark: SparkSession, base: str, as_of: str = "2025-09-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Groups and programs whose files partly lack the later columns, brought to the current schema; returns the groups.
+
+    With ``out`` set, both tables are written there.
+    """
+    groups = read_conformed(spark, base, "lesson_groups", {"max_size": "8", "created_at": f"TIMESTAMP_NTZ'{as_of}'"})
+    programs = read_conformed(spark, base, "programs", {"max_weeks": "6", "current_week": "1"})
+    if out:
+        groups.write.mode("errorifexists").parquet(table_path(out, "lesson_groups"))
+        programs.write.mode("errorifexists").parquet(table_path(out, "programs"))
+    return groups.select("id", "name", "program_id", "max_size", "created_at")
 
 
 def roundtrip(spark: SparkSession, df: DataFrame, name: str, folder: str) -> tuple[int, int, bool]:

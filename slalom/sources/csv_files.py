@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import strip_ws
+from ..operators.joins import lookup_join
 from ..operators.ranking import rank_within
 from ..tables import REPORT_COLUMNS
 
 BOM = "﻿"
+MAX_COLUMNS = 100
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -17,24 +20,23 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_roster_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a folder (or glob) of CSV exports sharing one header layout.
+    """Read a folder (or glob) of CSV exports by the header names of each file.
 
-    Every column is text (so ``1001.0`` and leading zeros survive), the header
-    line is skipped whether or not it starts with a byte-order mark, quoted
-    fields may hold commas, quotes and line breaks, and empty fields are null.
-    ``multiLine`` keeps each file in one task in file order, which gives
-    ``row_in_file``; files of another layout need a read of their own.
+    Files may have their columns in any order, lack some (null) or hold further
+    ones (left out).  Every column is text (so ``1001.0`` and leading zeros
+    survive), a byte-order mark before the header is ignored, quoted fields may hold
+    commas, quotes and line breaks, and empty fields are null.  ``multiLine`` keeps
+    each file in one task in file order, which gives ``row_in_file``.
     """
     cols = columns or REPORT_COLUMNS
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").schema(text_schema(cols)).csv(path))
+    places = [f"c{i}" for i in range(MAX_COLUMNS)]
+    raw = (spark.read.option("header", False).option("multiLine", True).option("escape", '"')
+           .option("encoding", "UTF-8").option("mode", "PERMISSIVE").schema(text_schema(places)).csv(path))
     tagged = raw.select(F.col("_metadata.file_path").alias("source_file"),
-                        F.monotonically_increasing_id().alias("_read_order"), *cols)
-    ranked = rank_within(tagged, ["source_file"], [F.col("_read_order")], out="row_in_file")
-    return ranked.select("source_file", F.col("row_in_file").cast("bigint"), *cols)
-
-
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The header names of one CSV file, without a byte-order mark."""
-    first = spark.read.option("header", True).csv(path).columns
-    return [c[1:] if c.startswith(BOM) else c for c in first]
+                        F.monotonically_increasing_id().alias("_read_order"), F.array(*places).alias("cells"))
+    lines = rank_within(tagged, ["source_file"], [F.col("_read_order")], out="line")
+    names = F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, f"^{BOM}", "")))
+    headers = lines.filter("line = 1").select("source_file", names.alias("header"))
+    rows = lookup_join(lines.filter("line > 1"), headers, "source_file", "inner")
+    return rows.select("source_file", (F.col("line") - 1).cast("bigint").alias("row_in_file"),
+                       *[F.get("cells", (F.array_position("header", F.lit(c)) - 1).cast("int")).alias(c) for c in cols])

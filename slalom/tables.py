@@ -8,6 +8,7 @@ them so a file written by another tool cannot silently change a type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, B = T.StringType(), T.IntegerType(), T.LongType(), T.BooleanType()
@@ -92,6 +93,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spread(df) if name in SPREAD_TABLES else df
 
 
+def read_conformed(spark: SparkSession, base: str, name: str, defaults: dict[str, str]) -> DataFrame:
+    """Read a table whose files may be of older layouts.
+
+    ``defaults`` gives a column's value, as an SQL literal, for the rows of every file that lacks the column.  Files that have it keep
+    their values, nulls included.
+    """
+    def defaulted(field: T.StructField) -> T.StructField:
+        value = defaults.get(field.name)
+        return T.StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": value, "CURRENT_DEFAULT": value} if value else {})
+
+    schema = T.StructType([defaulted(f) for f in SCHEMAS[name].fields])
+    rows = spark.read.schema(schema).parquet(table_path(base, name))
+    return rows.select(*[F.col(c).alias(c, metadata={}) for c in rows.columns])
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, base).students``."""
 

@@ -12,7 +12,7 @@ holds two or more, by a 96-bit hash of all 35 words.
 Both passes send one row per distinct key and block.  What repeats inside a block is decided there, so a passage
 that stands in a third of all texts makes at most one row per block, not one per text.
 
-A null text has no words.  Places are kept by id and a hash of the text, so texts that share an id, or have none, stay apart.
+A null text has no words.  Places are kept by a hash of id and text, so texts that share an id, or have none, stay apart.
 Rows that repeat a document are copies of each other and lose their long passages.
 """
 
@@ -69,10 +69,6 @@ def _blocks(batches: Iterator[pd.DataFrame]):
                 yield rows, texts, np.arange(len(words)) - first[texts], first, words
 
 
-def _owner(rows: pd.DataFrame, texts: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: rows[name].to_numpy()[texts] for name in ("doc_id", "hash")}
-
-
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows, texts, places, _, words in _blocks(batches):
         anchors, least, inside = _windows(texts, words)
@@ -81,7 +77,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at = np.flatnonzero(TOP - lowest(TOP - held, SPAN)[:len(anchors)] == anchors)
         places = places[at]
         cell, n = _once(anchors[at] >> np.uint64(16), texts[at], places)
-        yield pd.DataFrame({"cell": (cell & np.uint64(2 ** 63 - 1)).astype(np.int64), **_owner(rows, texts[at]), "place": places, "n": n})
+        yield pd.DataFrame({"cell": (cell & np.uint64(2 ** 63 - 1)).astype(np.int64), "key": rows["key"].to_numpy()[texts[at]], "place": places, "n": n})
 
 
 def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,24 +89,23 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = at[at < min(end, len(hot))]
             hot[at] = anchors[at]
         at = np.flatnonzero(inside & (lowest(hot, SPAN) == least))
-        window = run_hashes(words, WINDOW)[at]
+        windows = run_hashes(words, WINDOW)[at]
         check = run_hashes(mixed(words + np.uint64(1)), WINDOW)[at]
-        key, n = _once(window, texts[at], places[at])
-        yield pd.DataFrame({"key": key.view(np.int64), "check": (check >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                            **_owner(rows, texts[at]), "place": places[at], "n": n})
+        window, n = _once(windows, texts[at], places[at])
+        yield pd.DataFrame({"window": window.view(np.int64), "check": (check >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                            "key": rows["key"].to_numpy()[texts[at]], "place": places[at], "n": n})
 
 
-def _repeated(rows: DataFrame, *key: str) -> DataFrame:
-    """``id, text_hash, places`` of all rows whose key counts two or more."""
-    total = F.sum("n").over(Window.partitionBy(*key))
-    return rows.withColumn("total", total).filter("total > 1") \
-        .groupBy(F.col("doc_id").alias("id"), F.col("hash").alias("text_hash")).agg(F.collect_list("place").alias("places"))
+def _repeated(rows: DataFrame, *same: str) -> DataFrame:
+    """``key, places`` of all rows whose columns ``same`` count two or more."""
+    total = F.sum("n").over(Window.partitionBy(*same))
+    return rows.withColumn("total", total).filter("total > 1").groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
-def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def _kept(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, found in columns:
         kept, n_words, n_removed = [], [], []
-        for text, places in zip(batch["text"], batch["places"]):
+        for text, places in zip(texts, found):
             words = text.encode().split()
             n_words.append(len(words))
             if places is not None and len(places):
@@ -123,19 +118,15 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 words = [words[i] for i in np.flatnonzero(stays)]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": n_words, "n_removed": n_removed, "kept_text": kept})
+        yield pd.DataFrame({"n_words": n_words, "n_removed": n_removed, "kept_text": kept})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept_text`` (the words left, joined by one space)."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")) \
-        .withColumn("hash", F.xxhash64("text"))
-
-    def with_places(places: DataFrame, how: str) -> DataFrame:
-        same = texts["doc_id"].eqNullSafe(places["id"]) & (texts["hash"] == places["text_hash"])
-        return texts.join(places, same, how).select("doc_id", "hash", "text", "places")
-
-    hot = _repeated(texts.mapInPandas(_sketch, "cell long, doc_id long, hash long, place int, n int"), "cell")
-    suspects = with_places(hot, "inner").mapInPandas(_suspects, "key long, check int, doc_id long, hash long, place int, n int")
-    return with_places(_repeated(suspects, "key", "check"), "left") \
-        .mapInPandas(_kept, "doc_id long, n_words long, n_removed long, kept_text string")
+    texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
+    hot = _repeated(texts.select("key", "text").mapInPandas(_sketch, "cell long, key long, place int, n int"), "cell")
+    suspects = texts.join(hot, "key").select("key", "text", "places") \
+        .mapInPandas(_suspects, "window long, check int, key long, place int, n int")
+    kept = F.pandas_udf(_kept, "n_words long, n_removed long, kept_text string")
+    return texts.join(_repeated(suspects, "window", "check"), "key", "left") \
+        .withColumn("left", kept("text", "places")).select("doc_id", "left.*")

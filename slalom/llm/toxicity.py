@@ -92,33 +92,21 @@ def _mark_buckets(texts: Iterable[str | None], models: Sequence[Model] = ()) ->
             np.concatenate((bucket, bucket[again] + 1, bucket[often] + 2))
 
 
-def _descend(rows: np.ndarray, columns: np.ndarray, others: np.ndarray, target: np.ndarray, weights: np.ndarray,
-             penalty: np.ndarray) -> np.ndarray:
-    """Logistic regression with absolute and squared penalty, by accelerated proximal steps.
-
-    The matrix is 1 at ``rows, columns``, which is all that is kept of it; the columns ``others`` follow in full.
-    """
-    k, n = len(weights) - others.shape[1], len(target)
-
-    def forward(w: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, w[columns], n) + others @ w[k:]
-
-    def back(r: np.ndarray) -> np.ndarray:
-        return np.concatenate((np.bincount(columns, r[rows], k), others.T @ r))
-
-    direction, size = np.ones(len(weights)), 1.0
+def _descend(x: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Logistic regression with absolute and squared penalty, by accelerated proximal steps."""
+    direction, size = np.ones(x.shape[1], np.float32), 1.0
     for _ in range(20):
-        direction = back(forward(direction))
+        direction = x.T @ (x @ direction)
         size = np.linalg.norm(direction)
         direction /= size
-    step = 1 / (0.3 * size / n + penalty.max())
+    step = 1 / (0.3 * size / len(x) + penalty.max())
     ahead, before, speed = weights, weights, 1.0
     for _ in range(STEPS):
-        slope = back(1 / (1 + np.exp(-forward(ahead))) - target) / n + penalty * ahead
+        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - target) / len(x) + penalty * ahead
         moved = ahead - step * slope
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+        weights = (np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)).astype(np.float32)
         faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
-        ahead, before, speed = weights + (speed - 1) / faster * (weights - before), weights, faster
+        ahead, before, speed = (weights + (speed - 1) / faster * (weights - before)).astype(np.float32), weights, faster
     return weights
 
 
@@ -131,16 +119,22 @@ def _fit(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, y: np.ndarr
     pull = np.bincount(bucket, ((y - rate) * use)[owner], MARKS << BUCKETS_LOG2) / use.sum()
     buckets = np.flatnonzero(np.abs(pull) > least / 2)
     rows, columns = _columns(owner, bucket, buckets)
-    rows, columns = (np.cumsum(use) - 1)[rows[use[rows]]], columns[use[rows]]
-    others, k = np.column_stack((earlier, np.ones(len(y))))[use], len(buckets)
-    weights, penalty = np.zeros(k + others.shape[1]), np.full(k + others.shape[1], least)
-    weights[-1], penalty[-1] = np.log(rate / (1 - rate)), 0
-    weights = _descend(rows, columns, others, y[use], weights, penalty)
-    used = np.flatnonzero(weights[:k])
-    place, kept = np.cumsum(weights[:k] != 0) - 1, weights[columns] != 0
-    again = np.concatenate((used, np.arange(k, len(weights))))
-    weights = _descend(rows[kept], place[columns[kept]], others, y[use], weights[again], REFIT * penalty[again])
-    return Model(buckets[used], weights[:len(used)], weights[len(used):-1], float(weights[-1]))
+    k, kept = len(buckets), use[rows]
+    # The one matrix of the fit, filled in place: it is large, and copies of it would count several times.
+    x = np.zeros((use.sum(), k + earlier.shape[1] + 1), np.float32)
+    x[(np.cumsum(use) - 1)[rows[kept]], columns[kept]] = 1
+    x[:, k:-1], x[:, -1] = earlier[use], 1
+    target, penalty = y[use].astype(np.float32), np.full(x.shape[1], least, np.float32)
+    penalty[-1] = 0
+    weights = np.zeros(x.shape[1], np.float32)
+    weights[-1] = np.log(rate / (1 - rate))
+    weights = _descend(x, target, weights, penalty)
+    chosen = weights != 0
+    chosen[-1] = True
+    weights[chosen] = _descend(x[:, chosen], target, weights[chosen], REFIT * penalty[chosen])
+    weights = weights.astype(float)
+    used = weights[:k] != 0
+    return Model(buckets[used], weights[:k][used], weights[k:-1], float(weights[-1]))
 
 
 def _loss(p: np.ndarray, y: np.ndarray) -> float:

@@ -92,8 +92,9 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = run_hashes(words, WINDOW)[at]
         check = run_hashes(mixed(words + np.uint64(1)), WINDOW)[at]
         window, n = _once(windows, texts[at], places[at])
-        yield pd.DataFrame({"window": window.view(np.int64), "check": (check >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                            "key": rows["key"].to_numpy()[texts[at]], "place": places[at], "n": n})
+        # One number for check, place and whether the window is known to repeat: these rows are most of what is shuffled.
+        spot = (check >> np.uint64(32) << np.uint64(32)) | (places[at].astype(np.uint64) << np.uint64(1)) | (n > 1)
+        yield pd.DataFrame({"window": window.view(np.int64), "key": rows["key"].to_numpy()[texts[at]], "spot": spot.view(np.int64)})
 
 
 def _repeated(rows: DataFrame, *same: str) -> DataFrame:
@@ -125,8 +126,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per document: ``doc_id, n_words, n_removed, kept_text`` (the words left, joined by one space)."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     hot = _repeated(texts.select("key", "text").mapInPandas(_sketch, "cell long, key long, place int, n int"), "cell")
-    suspects = texts.join(hot, "key").select("key", "text", "places") \
-        .mapInPandas(_suspects, "window long, check int, key long, place int, n int")
+    # With the same columns in both joins, Spark shuffles the texts once.
+    suspects = texts.join(hot, "key").select("doc_id", "key", "text", "places") \
+        .mapInPandas(_suspects, "window long, key long, spot long").repartition("window") \
+        .selectExpr("window", "key", "shiftright(spot, 32) as check", "cast((spot & 4294967295) >> 1 as int) as place", "(spot & 1) + 1 as n")
     kept = F.pandas_udf(_kept, "n_words long, n_removed long, kept_text string")
     return texts.join(_repeated(suspects, "window", "check"), "key", "left") \
         .withColumn("left", kept("text", "places")).select("doc_id", "left.*")

@@ -4,11 +4,14 @@ The patterns find e-mail addresses, IP addresses, card numbers and phone numbers
 labels all words that hold a digit or an at sign, so it also finds what the patterns miss: a card number with a wrong
 check digit, an address with a part above 255, a second mention without its prefix.
 
-Potentials are log-linear and learned from the patterns' own finds in a bounded sample of documents: how often a word
-of a given shape has each label, and how much more often than by chance two labels meet on neighbouring words and on
-words that repeat or look alike anywhere in the document (the skip edges).  Words that match a pattern but fail its
-check teach nothing, as their label is unknown.  Labels are inferred by loopy belief propagation over all documents of
-a batch at once.  Of words that look alike each is joined to the one before, so edges grow with the text, not its square.
+Potentials are log-linear and learned from the patterns' own finds in all documents: how often a word of a given shape
+has each label, and how much more often than by chance two labels meet on neighbouring words and on words that repeat or
+look alike anywhere in the document (the skip edges).  Words that match a pattern but fail its check teach nothing, as
+their label is unknown.  There are at most some thousand shapes, so the counts stay small however large the corpus.
+
+Each word is joined to the first one in the document that repeats or looks like it.  Any two mentions are then two edges
+apart, and edges grow with the text, not its square.  Labels are inferred by loopy belief propagation over many documents at
+once; each document's messages are passed until they settle, so its labels do not depend on the others.
 
 A null text is empty.  Rows that repeat a document get the same spans.  Spans count code points; the end is exclusive.
 """
@@ -27,8 +30,10 @@ from pyspark.sql import functions as F
 from .columns import text_of
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCS = 20_000
-ROUNDS, SMOOTHING = 8, 0.5
+SMOOTHING = 0.5
+# Messages move by a shrinking part of what they should change, so they settle also where they would swing for ever.
+STEP, SHRINK, SETTLED = 0.5, 0.98, 1e-3
+BLOCK_WORDS = 50_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -39,6 +44,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _WORD_END = re.compile(r"\s|$")
 _LEAD = re.compile(r"[^\w+(]+")
+_NUMBERS = re.compile(r"\d+")
+_JOINTS = ".-+()/:"
 
 Span = tuple[int, int, int]
 
@@ -80,12 +87,13 @@ def base_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def _shape(word: str) -> str:
-    """Digits as 9 and letters as a; words that mix both are one shape, as are addresses and long numbers."""
+    """An address, a mix of letters and digits, or the numbers of digits and of their runs with the marks between them."""
     if "@" in word:
         return "address" if re.search(r"\w@\w[\w-]*\.\w", word) else "at"
     if re.search(r"[^\W\d_]", word):
         return "mixed"
-    return re.sub(r"\d", "9", word) if len(word) <= 40 else "long"
+    runs = _NUMBERS.findall(word)
+    return f"{min(sum(map(len, runs)), 20)} {min(len(runs), 6)} {''.join(c for c in _JOINTS if c in word)}"
 
 
 def _words(text: str) -> list[tuple[int, int, str]]:
@@ -107,24 +115,25 @@ def _words(text: str) -> list[tuple[int, int, str]]:
 
 
 class Graph:
-    """The words of many documents with their edges; edge kinds are 0 neighbours, 1 repeated, 2 alike."""
+    """The words of many documents with their edges ``kind, word, word, document``; kinds are 0 neighbours, 1 repeated, 2 alike."""
 
     def __init__(self) -> None:
         self.words: list[tuple[int, int, str]] = []
         self.shapes: list[str] = []
-        self.edges: list[tuple[int, int, int]] = []
+        self.edges: list[tuple[int, int, int, int]] = []
 
     def add(self, text: str) -> range:
-        begin, last = len(self.words), {}
+        begin, first = len(self.words), {}
         for start, end, word in _words(text):
             node, shape = len(self.words), _shape(word)
             if node > begin and not text[self.words[-1][1]:start].strip():
-                self.edges.append((0, node - 1, node))
-            value = (1, "".join(filter(str.isalnum, word)).lower())
-            for key in (value, (2, shape)):
-                if key in last and (key[0] == 1 or last.get(value) != last[key]):
-                    self.edges.append((key[0], last[key], node))
-            last[value] = last[2, shape] = node
+                self.edges.append((0, node - 1, node, begin))
+            same = first.setdefault((1, "".join(filter(str.isalnum, word)).lower()), node)
+            alike = first.setdefault((2, shape), node)
+            if same != node:
+                self.edges.append((1, same, node, begin))
+            if alike not in (same, node):
+                self.edges.append((2, alike, node, begin))
             self.words.append((start, end, word))
             self.shapes.append(shape)
         return range(begin, len(self.words))
@@ -151,7 +160,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             labels, unknown = _labels(graph.words, found), _labels(graph.words, failed)
             known = [y if y or not u else -1 for y, u in zip(labels, unknown)]
             counts.update(("shape", shape, y, 0) for shape, y in zip(graph.shapes, known) if y >= 0)
-            counts.update((str(kind), "", known[a], known[b]) for kind, a, b in graph.edges if known[a] >= 0 and known[b] >= 0)
+            counts.update((str(kind), "", known[a], known[b]) for kind, a, b, _ in graph.edges if known[a] >= 0 and known[b] >= 0)
     yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["kind", "shape", "y", "z", "n"])
 
 
@@ -176,27 +185,28 @@ class Field:
         own = np.array([self.shapes.get(shape, self.unseen) for shape in graph.shapes])
         if not graph.edges:
             return own.argmax(axis=1)
-        kind, a, b = np.array(graph.edges).T
-        # Each edge carries a message both ways.
-        source, target = np.concatenate((a, b)), np.concatenate((b, a))
-        table = np.concatenate((self.pairs[kind], self.pairs[kind].transpose(0, 2, 1)))
-        back = np.roll(np.arange(len(source)), len(a))
-        messages = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS):
-            belief = own.copy()
-            np.add.at(belief, target, messages)
-            sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + table, axis=1)
-            messages = (messages + sent - np.logaddexp.reduce(sent, axis=1, keepdims=True)) / 2
+        kind, a, b, document = np.array(graph.edges).T
+        # Each edge carries a message both ways: from the words of `source`, to those of `target`.
+        source, target = np.stack((a, b), axis=1), np.stack((b, a), axis=1)
+        tables = np.stack((self.pairs, self.pairs.transpose(0, 2, 1)), axis=1)
+        messages, moving, step = np.zeros((*source.shape, own.shape[1])), np.arange(len(a)), STEP
+        while len(moving):
+            belief, now = own.copy(), messages[moving]
+            np.add.at(belief, target[moving], now)
+            sent = np.logaddexp.reduce((belief[source[moving]] - now[:, ::-1])[..., None] + tables[kind[moving]], axis=2)
+            change = step * (sent - np.logaddexp.reduce(sent, axis=2, keepdims=True) - now)
+            messages[moving] += change
+            step *= SHRINK
+            unsettled = document[moving[np.abs(change).max(axis=(1, 2)) > SETTLED]]
+            moving = moving[np.isin(document[moving], unsettled)]
         belief = own.copy()
         np.add.at(belief, target, messages)
         return belief.argmax(axis=1)
 
 
-def fit_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> Field:
-    """Learn the potentials from about ``sample_docs`` documents, chosen by a hash of their id."""
-    part = min(1.0, sample_docs / max(1, docs.count()))
-    chosen = docs.filter(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < int(part * 1_000_000))
-    counts = chosen.select(text_of(text_col).alias("text")).mapInPandas(_count, "kind string, shape string, y int, z int, n long")
+def fit_field(docs: DataFrame, text_col: str = "text") -> Field:
+    """Learn the potentials from all documents."""
+    counts = docs.select(text_of(text_col).alias("text")).mapInPandas(_count, "kind string, shape string, y int, z int, n long")
     return Field([tuple(r) for r in counts.groupBy("kind", "shape", "y", "z").agg(F.sum("n")).collect()])
 
 
@@ -219,18 +229,22 @@ def find_personal_data(docs: DataFrame, field: Field, id_col: str = "doc_id", te
 
     ``base`` tells the patterns' finds from those that the random field added.
     """
+    def labelled(graph: Graph, parts: list[tuple[str, range, list[Span]]]) -> Iterator[list[dict]]:
+        labels = field.infer(graph) if graph.words else np.zeros(0, int)
+        for text, nodes, found in parts:
+            more = _added(graph.words[nodes.start:nodes.stop], text, labels[nodes.start:nodes.stop], found)
+            spans = sorted([(*s, True) for s in found] + [(*s, False) for s in more])
+            yield [{"kind": KINDS[k], "start": a, "end": b, "base": base} for k, a, b, base in spans]
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            graph, parts = Graph(), []
+            graph, parts, result = Graph(), [], []
             for text in batch["text"]:
-                found, _ = base_spans(text)
-                parts.append((graph.add(text), found))
-            labels = field.infer(graph) if graph.words else np.zeros(0, int)
-            result = []
-            for text, (nodes, found) in zip(batch["text"], parts):
-                more = _added(graph.words[nodes.start:nodes.stop], text, labels[nodes.start:nodes.stop], found)
-                spans = sorted([(*s, True) for s in found] + [(*s, False) for s in more])
-                result.append([{"kind": KINDS[k], "start": a, "end": b, "base": base} for k, a, b, base in spans])
+                parts.append((text, graph.add(text), base_spans(text)[0]))
+                if len(graph.words) >= BLOCK_WORDS:
+                    result += labelled(graph, parts)
+                    graph, parts = Graph(), []
+            result += labelled(graph, parts)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": result})
 
     return docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).mapInPandas(

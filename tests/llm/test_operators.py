@@ -245,6 +245,38 @@ def test_personal_data(spark):
     assert spans[2] == spans[3] == spans[6] == spans[7] == []
 
 
+def test_mentions_of_one_number_agree_across_a_long_text():
+    # Made-up numbers; the shapes of the first and the last mention's neighbours say nothing about them.
+    counts = [("shape", "12 1 ", 0, 0, 50), ("shape", "12 1 ", 4, 0, 50), ("shape", "4 1 ", 0, 0, 900), ("shape", "12 3 +-", 4, 0, 900),
+              ("1", "", 0, 0, 500), ("1", "", 4, 4, 500), ("0", "", 0, 0, 500), ("0", "", 4, 0, 100), ("2", "", 0, 0, 500), ("2", "", 4, 4, 50)]
+    field, graph = personal_data.Field(counts), personal_data.Graph()
+    alone = graph.add("order 123456789012 of 2020")
+    text = graph.add("call +12-3456-789012 or " + " then 2020 ".join(["123456789012"] * 40))
+    labels = field.infer(graph)
+    numbers = [labels[i] for i in text if graph.words[i][2] != "2020"]
+    assert set(numbers) == {4} and labels[alone.start] == 0
+    second = personal_data.Graph()
+    again = second.add("order 123456789012 of 2020")
+    assert (field.infer(second) == labels[alone.start:alone.stop]).all() and len(again) == 2
+
+
+def test_small_random_fields_match_full_enumeration():
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        # Made-up numbers without repeats or like shapes form chains, where the messages are exact.
+        words = ["1", "23", "456", "7890", "12345"][:rng.integers(1, 6)]
+        shapes = [("shape", f"{len(w)} 1 ", y, 0, int(rng.integers(1, 50))) for w in words for y in range(5)]
+        pairs = [("0", "", y, z, int(rng.integers(1, 50))) for y in range(5) for z in range(5)]
+        field, graph = personal_data.Field(shapes + pairs), personal_data.Graph()
+        graph.add(" ".join(words))
+        weights = np.zeros((5,) * len(words))
+        for at in np.ndindex(weights.shape):
+            weights[at] = np.exp(sum(field.shapes[f"{len(w)} 1 "][y] for w, y in zip(words, at))
+                                 + sum(field.pairs[0, y, z] for y, z in zip(at, at[1:])))
+        best = [weights.sum(axis=tuple(k for k in range(len(words)) if k != i)).argmax() for i in range(len(words))]
+        assert field.infer(graph).tolist() == best
+
+
 def test_fixed_patterns_match_plain_regular_expressions():
     rng = random.Random(9)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

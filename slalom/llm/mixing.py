@@ -5,9 +5,10 @@ target over its source's size.  The whole part is given to every document; the f
 probability p.  Documents are ranked by the odds of a random draw u divided by the odds of p,
 ``(u / (1 - u)) / (p / (1 - p))``, and taken in that order until the source's words reach its target.
 
-The place where a source's ranking is cut is found from a histogram of ranks and an exact pass over the
-one bin that holds the cut, so no source has to be sorted, however large.  A document is then taken or
-not by comparing its own rank with its source's cut: texts are never shuffled.
+The place where a source's ranking is cut is found from two histograms of ranks, the second over the one
+bin that holds the cut, and an exact pass over what is left: one document in 16 million.  So no source has to
+be sorted, however large.  A document is then taken or not by comparing its own rank with its source's cut:
+texts are never shuffled.
 
 The draw depends on the id and the seed alone, so a rerun gives the same mix; rows that repeat an id
 share a draw and are taken or left together.  A null text has no words, a null source is a source of its
@@ -75,44 +76,54 @@ def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
                      F.col("source").eqNullSafe(F.col("same_source")), "left").drop("same_source")
 
 
-def _cut(ranked: DataFrame, over: float) -> DataFrame:
-    """``source, cut``: the rank up to which documents fit into the ``wanted`` words of their source.
-
-    The last document may stick out by the part ``over`` of its size.
-    """
+def _crossed_bin(ranked: DataFrame, bins: int) -> DataFrame:
+    """The documents of the bin of ranks in which a source's words pass the ``wanted`` ones, with what is wanted of this bin."""
+    binned = ranked.withColumn("bin", F.floor(F.col("rank") * bins))
     order = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    binned = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
-    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted")) \
+    holds = binned.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted")) \
         .withColumn("before", F.sum("words").over(order) - F.col("words")) \
         .filter((F.col("before") <= F.col("wanted")) & (F.col("before") + F.col("words") > F.col("wanted"))) \
         .select(F.col("source").alias("at_source"), F.col("bin").alias("at_bin"), "before")
-    inside = binned.join(bins, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("bin") == F.col("at_bin")))
-    upto = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
-    fits = F.col("before") + F.sum("size").over(upto) - F.col("size") * over <= F.col("wanted")
-    return inside.withColumn("fits", fits).groupBy("source", "bin") \
-        .agg(F.max(F.when(F.col("fits"), F.col("rank"))).alias("last")) \
-        .select("source", F.coalesce("last", F.col("bin") / BINS - F.lit(1e-12)).alias("cut"))
+    return binned.join(holds, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("bin") == F.col("at_bin"))) \
+        .select("source", "size", "rank", (F.col("wanted") - F.col("before")).alias("wanted"), ((F.col("bin") + 1) / bins).alias("end"))
+
+
+def _crossing(ranked: DataFrame) -> DataFrame:
+    """Where the words of each source, in the order of rank, pass the ``wanted`` ones.
+
+    Returns ``source, cut, after, gap, excess``: documents ranked below ``cut`` leave a ``gap``; with the next one, those
+    below ``after``, there is an ``excess``.  Documents of one rank count as one.  A source that has too few words has no row.
+    """
+    rows = _crossed_bin(saved(_crossed_bin(ranked, BINS), "mix-bin"), BINS ** 2)
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    summed = rows.groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted"), F.first("end").alias("end")) \
+        .withColumn("over", upto - F.col("wanted"))
+    return summed.groupBy("source").agg(
+        F.min(F.when(F.col("over") > 0, F.col("rank"))).alias("cut"),
+        F.coalesce(F.min(F.when(F.col("over") > F.col("size"), F.col("rank"))), F.first("end")).alias("after"),
+        F.coalesce(-F.max(F.when(F.col("over") <= 0, F.col("over"))), F.first("wanted")).alias("gap"),
+        F.min(F.when(F.col("over") > 0, F.col("over"))).alias("excess"))
 
 
 def _cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to the targets ``cut``, the rank up to which documents get one more copy, then ``gap`` and ``gap_cut``.
+    """Add to the targets ``cut``, the rank below which documents get one more copy, then ``gap`` and ``gap_cut``.
 
     The document at the cut may be long.  The gap before the target that it would not fit into is filled with
-    the next documents of at most a quarter of the gap.
+    the next documents of at most a quarter of the gap, unless taking the long one ends nearer to the target.
     """
     ranked = _with_rank(_join_sources(sized, targets)) \
         .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")) \
         .select("source", "size", "rank", "wanted")
-    # Where no bin holds the target, either nothing more is wanted or every document is.
-    none = F.when(F.col("target") % F.greatest("source_size", F.lit(1)) > 0, 1.0).otherwise(-1.0)
-    cuts = saved(_join_sources(targets, _cut(ranked, 0.0)).withColumn("cut", F.coalesce("cut", none)), "mix-cuts")
-    rest = _join_sources(ranked, cuts.select("source", "cut"))
-    gaps = saved(rest.groupBy("source").agg(F.first("wanted").alias("wanted"), F.sum(
-        F.when(F.col("rank") <= F.col("cut"), F.col("size")).otherwise(0)).alias("words"))
-        .select("source", (F.col("wanted") - F.col("words")).alias("gap")), "mix-gaps")
-    small = _join_sources(rest.drop("wanted"), gaps).withColumn("wanted", F.col("gap")) \
-        .filter((F.col("rank") > F.col("cut")) & (F.col("size") * 4 <= F.col("gap")))
-    return _join_sources(_join_sources(cuts, gaps), _cut(small, 0.5).withColumnRenamed("cut", "gap_cut"))
+    cuts = saved(_join_sources(targets, _crossing(ranked)), "mix-cuts")
+    small = _join_sources(ranked.drop("wanted"), cuts.select("source", "cut", F.col("gap").alias("wanted"))) \
+        .filter((F.col("rank") >= F.col("cut")) & (F.col("size") * 4 <= F.col("wanted"))).select("source", "size", "rank", "wanted")
+    filled = _crossing(small).select("source", F.when(F.col("excess") < F.col("gap"), F.col("after")).otherwise(F.col("cut")).alias("gap_cut"),
+                                     F.least("gap", "excess").alias("missed"))
+    found = _join_sources(_join_sources(cuts, filled), small.groupBy("source").agg(F.sum("size").alias("small")))
+    nearer = F.col("excess") < F.coalesce("missed", F.col("gap") - F.coalesce("small", F.lit(0)))
+    # Without a crossing, a source has no words and its documents get no further copy.
+    return found.select("source", "source_size", "target", F.coalesce(F.when(nearer, F.col("after")).otherwise(F.col("cut")), F.lit(0.0)).alias("cut"),
+                        F.when(nearer, -1.0).otherwise(F.coalesce("gap", F.lit(-1.0))).alias("gap"), F.coalesce("gap_cut", F.lit(1.0)).alias("gap_cut"))
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] | DataFrame, max_repeats: float = 3.0, seed: int = 17,
@@ -139,8 +150,8 @@ def _plan_sources(sized: DataFrame, weights: Sequence[float] | DataFrame, max_re
 
 def _choose(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return _with_rank(_join_sources(rows, sources)) \
-        .withColumn("more", (F.col("rank") <= F.col("cut")) | (
-            (F.col("size") * 4 <= F.col("gap")) & (F.col("rank") <= F.coalesce("gap_cut", F.lit(1.0))))) \
+        .withColumn("more", (F.col("copies") > F.col("whole")) & (
+            (F.col("rank") < F.col("cut")) | ((F.col("size") * 4 <= F.col("gap")) & (F.col("rank") < F.col("gap_cut"))))) \
         .withColumn("repeats", F.col("whole") + F.col("more").cast("int"))
 
 

@@ -72,8 +72,13 @@ def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id"
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
-    """Write the documents as Parquet, one folder ``shard=b<bits>`` for each shard; the path must be new."""
+    """Write the documents as Parquet, one folder ``shard=b<bits>`` for each shard; the path must be new.
+
+    Where the documents have a column ``shard`` of their own, the folders' name gets an underscore at its end.
+    """
     directory = _directory(saved(_hashed(docs, id_col, text_col), "shard-hashes"), limit)
     rows = _assign(_hashed(docs, id_col, text_col, whole_row(docs).alias("row")), directory)
-    named = rows.select(F.concat(F.lit("b"), "shard").alias("shard"), "row")
-    named.repartition("shard").write.partitionBy("shard").parquet(path)
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    rows.select(F.concat(F.lit("b"), "shard").alias(name), "row.*").repartition(name).write.partitionBy(name).parquet(path)

@@ -90,6 +90,23 @@ def test_mix_comes_near_its_targets(spark, nothing):
     assert mixing.plan_mix(nothing, (5, 2, 1)).isEmpty() and mixing.mix(nothing, (5, 2, 1)).isEmpty()
 
 
+def test_mix_with_a_long_document_empty_texts_and_shared_ids(spark):
+    # Source "a" has 100 documents of 100 words and one of 1,000; source "b" is far smaller than its share.
+    rows = [(i, "w " * 100, "a") for i in range(100)] + [(100, "w " * 1_000, "a")]
+    rows += [(200 + i, text, "b") for i, text in enumerate(["w " * 30, "", None, "w"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.plan_mix(docs, (1, 9)).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+        assert r["repeats"] <= 3
+    assert taken["b"] == target["b"] == 93 and abs(taken["a"] - target["a"]) <= 50
+    # All rows with one id are taken or left together.
+    same = spark.createDataFrame([(7 if i % 2 else None, "one two", "ab"[i % 3 == 0]) for i in range(60)], docs.schema)
+    repeats = {(r["doc_id"], r["source"], r["repeats"]) for r in mixing.plan_mix(same, (3, 1)).collect()}
+    assert len(repeats) == 4
+
+
 def test_shards_fit_and_split_only_where_needed(spark, docs, nothing, tmp_path):
     found = sharding.assign_shards(docs, limit=8_000).collect()
     sizes = Counter()
@@ -102,7 +119,10 @@ def test_shards_fit_and_split_only_where_needed(spark, docs, nothing, tmp_path):
         parent = sum(r["bytes"] for r in found if r["shard"].startswith(shard[:-1]))
         assert shard == "" or parent > 8_000
     sharding.write_shards(docs, str(tmp_path / "shards"), limit=8_000)
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(found)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert written.count() == len(found) and written.columns == [*docs.columns, "shard"]
+    sharding.write_shards(docs.withColumnRenamed("places", "Shard"), str(tmp_path / "named"), limit=8_000)
+    assert spark.read.parquet(str(tmp_path / "named")).columns == [*docs.columns[:-1], "Shard", "shard_"]
     assert sharding.assign_shards(nothing).isEmpty()
 
 

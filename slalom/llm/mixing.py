@@ -11,7 +11,7 @@ be sorted, however large.  A document is then taken or not by comparing its own
 texts are never shuffled.
 
 The draw depends on the id and the seed alone, so a rerun gives the same mix; rows that repeat an id
-share a draw and are taken or left together.  A null text has no words, a null source is a source of its
+share a draw and are taken or left together; without an id the text takes its place.  A null text has no words, a null source is a source of its
 own.  Documents without words are never repeated or dropped by size; they follow their rank.
 """
 
@@ -58,9 +58,10 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: float) ->
         .select("source", "source_size", F.least(F.col("most"), F.col("weight") * F.coalesce("share", F.lit(0.0))).alias("target"))
 
 
-def _draw(id_col: Column, seed: int) -> Column:
+def _draw(id_col: str, text_col: str, seed: int) -> Column:
     """A repeatable number inside (0, 1)."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 12) + F.lit(0.5)) / F.lit(float(2 ** 52))
+    text = F.when(F.col(id_col).isNull(), F.col(text_col))
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), text), 12) + F.lit(0.5)) / F.lit(float(2 ** 52))
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] | DataFrame, max_repeats:
     """
     sized = saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                               word_count(text_of(text_col)).alias("size"),
-                              _draw(F.col(id_col), seed).alias("draw")), "mix-sizes")
+                              _draw(id_col, text_col, seed).alias("draw")), "mix-sizes")
     return _choose(sized, _plan_sources(sized, weights, max_repeats)) \
         .select("doc_id", "source", "size", "source_size", "target", "repeats",
                 (F.col("size") * F.col("repeats")).alias("taken"))
@@ -159,7 +160,7 @@ def mix(docs: DataFrame, weights: Sequence[float] | DataFrame, max_repeats: floa
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: the documents' own columns, each document as often as the mix takes it."""
     def keyed(*more: Column) -> DataFrame:
-        return docs.select(F.col(source_col).alias("source"), _draw(F.col(id_col), seed).alias("draw"),
+        return docs.select(F.col(source_col).alias("source"), _draw(id_col, text_col, seed).alias("draw"),
                            word_count(text_of(text_col)).alias("size"), *more)
 
     sized = saved(keyed(), "mix-sizes")

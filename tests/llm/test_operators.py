@@ -101,10 +101,10 @@ def test_mix_with_a_long_document_empty_texts_and_shared_ids(spark):
         target[r["source"]] = r["target"]
         assert r["repeats"] <= 3
     assert taken["b"] == target["b"] == 93 and abs(taken["a"] - target["a"]) <= 50
-    # All rows with one id are taken or left together.
-    same = spark.createDataFrame([(7 if i % 2 else None, "one two", "ab"[i % 3 == 0]) for i in range(60)], docs.schema)
+    # All rows with one id are taken or left together; those without an id are told apart by their texts.
+    same = spark.createDataFrame([(7 if i % 2 else None, f"one {i}", "ab"[i % 3 == 0]) for i in range(60)], docs.schema)
     repeats = {(r["doc_id"], r["source"], r["repeats"]) for r in mixing.plan_mix(same, (3, 1)).collect()}
-    assert len(repeats) == 4
+    assert sum(r[0] == 7 for r in repeats) == 2 and sum(r[0] is None for r in repeats) > 2
 
 
 def test_shards_fit_and_split_only_where_needed(spark, docs, nothing, tmp_path):

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
-from ..operators.joins import lookup_join
-from ..operators.ranking import rank_within
 from ..tables import REPORT_COLUMNS
 
 BOM = "﻿"
@@ -32,11 +30,14 @@ def read_roster_csv(spark: SparkSession, path: str, columns: list[str] | None =
     places = [f"c{i}" for i in range(MAX_COLUMNS)]
     raw = (spark.read.option("header", False).option("multiLine", True).option("escape", '"')
            .option("encoding", "UTF-8").option("mode", "PERMISSIVE").schema(text_schema(places)).csv(path))
-    tagged = raw.select(F.col("_metadata.file_path").alias("source_file"),
-                        F.monotonically_increasing_id().alias("_read_order"), F.array(*places).alias("cells"))
-    lines = rank_within(tagged, ["source_file"], [F.col("_read_order")], out="line")
+    # Cells after a line's last value are left out, as most lines are far shorter than the widest allowed.
+    width = F.coalesce(F.greatest(*[F.when(F.col(c).isNotNull(), i) for i, c in enumerate(places, 1)]), F.lit(0))
+    in_file = Window.partitionBy("source_file").orderBy("_read_order")
+    lines = raw.select(F.col("_metadata.file_path").alias("source_file"),
+                       F.monotonically_increasing_id().alias("_read_order"),
+                       F.slice(F.array(*places), F.lit(1), width).alias("cells")) \
+        .withColumn("line", F.row_number().over(in_file))
     names = F.transform("cells", lambda c: strip_ws(F.regexp_replace(c, f"^{BOM}", "")))
-    headers = lines.filter("line = 1").select("source_file", names.alias("header"))
-    rows = lookup_join(lines.filter("line > 1"), headers, "source_file", "inner")
+    rows = lines.withColumn("header", F.first(F.when(F.col("line") == 1, names)).over(in_file)).filter("line > 1")
     return rows.select("source_file", (F.col("line") - 1).cast("bigint").alias("row_in_file"),
                        *[F.get("cells", (F.array_position("header", F.lit(c)) - 1).cast("int")).alias(c) for c in cols])

@@ -7,9 +7,9 @@ they have in common, in order and within the band that the threshold allows, ove
 are linked, and a class is everything that links connect.
 
 Equal texts are collapsed first, so thousands of copies are compared once.  A set of texts with one sketch is never
-paired in full: each of two rounds compares its members with one centre, and leaves out texts already in the centre's class and
-those whose length alone rules the threshold out.  Texts of sets that still hold several classes are then joined on their rare
-runs, which finds every pair that is left.
+paired in full: its members are compared with one centre, but for those whose length alone rules the threshold out.  Texts of sets
+that then still hold several classes can only be linked if they differ from the centre in the same runs.  So they are joined on
+these differences, rare ones first: once with the text closest to the centre, then, for classes that are still apart, with all.
 
 A text of one to four words is one run.  A null text is empty; empty texts are one class.  A document is
 its id and its words: texts that share an id, or have none, are documents of their own.  A null id is larger than others.
@@ -29,7 +29,6 @@ from .columns import WHITE, saved, text_of
 from .runs import mixed, run_hashes, word_hashes
 
 RUN, SKETCHES, LOWEST, SIMILARITY = 5, 16, 3, 0.8
-ROUNDS = 2
 _SEEDS = np.random.default_rng(11).integers(1, 2 ** 64, SKETCHES, np.uint64)
 
 
@@ -95,32 +94,57 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[similar, ["a", "b"]]
 
 
-def _run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _difference_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The labelled runs that either a text or its centre has; runs that the text lacks are marked by other hashes."""
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "class": batch["class"],
-                            "runs": [labelled_runs(text)[1].view(np.int64) for text in batch["text"]]})
-
-
-def _pairs_by_rare_runs(texts: DataFrame) -> DataFrame:
-    """``a, b``: every pair of ``id, class, text`` from two classes that can reach the threshold.
-
-    All texts order their runs alike: first those found in one class only, which no such pair has in common, then from
-    rare to frequent.  What a pair can have in common is bounded by what follows its first common run in both texts.
+        centre, base, sizes, differences = None, None, [], []
+        for other, text_c, text in zip(batch["centre"], batch["text_c"], batch["text"]):
+            if other != centre:
+                centre, base = other, labelled_runs(text_c)[1]
+            runs = labelled_runs(text)[1]
+            found = np.concatenate((np.setdiff1d(runs, base, True), mixed(~np.setdiff1d(base, runs, True))))
+            close = len(found) <= (1 - SIMILARITY) / (1 + SIMILARITY) * (len(runs) + len(base)) + 1e-9
+            sizes.append((len(runs), len(found)))
+            differences.append(np.append(found, np.zeros(int(close), np.uint64)).view(np.int64))
+        n, differing = np.array(sizes, np.int32).reshape(-1, 2).T
+        yield pd.DataFrame({"id": batch["id"], "centre": batch["centre"], "n": n, "differing": differing, "runs": differences})
+
+
+def _marks(differences: DataFrame, classes: DataFrame) -> DataFrame:
+    """The differences by which a text can find one of another class: ``centre, run, id, class, lack, rest``.
+
+    Two texts reach the threshold only if they share at least the sum of their ``lack`` differences to their centre.
+    All texts order them alike, from rare to frequent; ``rest`` counts those from this one on, without any that only one class has.
     """
-    runs = texts.mapInPandas(_run_batches, "id long, class long, runs array<long>") \
-        .select("id", "class", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    holders, own = Window.partitionBy("run"), Window.partitionBy("id")
+    runs = differences.join(classes, "id").select("centre", "id", "class", "n", "differing", F.explode("runs").alias("run"))
+    holders, own = Window.partitionBy("centre", "run"), Window.partitionBy("centre", "id")
     common = runs.select("*", F.count(F.lit(1)).over(holders).alias("among"), F.min("class").over(holders).alias("low"),
                          F.max("class").over(holders).alias("high")).filter("low < high")
-    # `rest` counts the runs from this one on.
-    rest = F.row_number().over(own.orderBy(F.desc("among"), F.desc("run")))
-    marks = saved(common.select("id", "class", "n", "run", rest.alias("rest")).filter(F.col("rest") >= SIMILARITY * F.col("n") - 1e-9), "near-runs")
-    share = SIMILARITY / (1 + SIMILARITY)
-    # The shorter text of a pair needs more of its own runs in common.
-    short = marks.filter(F.col("rest") >= 2 * share * F.col("n") - 1e-9).toDF("a", "class_a", "n_a", "run", "rest_a")
-    return short.join(marks.toDF("b", "class_b", "n_b", "run", "rest_b"), "run") \
-        .filter((F.col("class_a") != F.col("class_b")) & (F.struct("n_a", "a") < F.struct("n_b", "b"))
-                & (F.least("rest_a", "rest_b") >= share * (F.col("n_a") + F.col("n_b")) - 1e-9)).select("a", "b").distinct()
+    # The mark 0 says that a text differs little from its centre; it is no difference and comes last.
+    rest = F.row_number().over(own.orderBy(F.col("run") != 0, F.desc("among"), F.desc("run"))) - F.max((F.col("run") == 0).cast("int")).over(own)
+    lack = (F.col("differing") - (1 - SIMILARITY) / (1 + SIMILARITY) * F.col("n")) / 2
+    return saved(common.select("centre", "run", "id", "class", lack.alias("lack"), rest.alias("rest"), "n", "differing")
+                 .filter((F.col("run") == 0) | (F.col("rest") >= F.col("differing") - (1 / SIMILARITY - 1) * F.col("n") - 1e-9))
+                 .drop("n", "differing"), "near-marks")
+
+
+def _can_reach(a: str, b: str) -> Column:
+    needed = F.col(f"{a}lack") + F.col(f"{b}lack") - 1e-9
+    return (F.col(f"{a}class") != F.col(f"{b}class")) & F.when(F.col("run") == 0, needed <= 0).otherwise(
+        F.least(F.col(f"{a}rest"), F.col(f"{b}rest")) >= needed)
+
+
+def _pairs_with_closest(marks: DataFrame) -> DataFrame:
+    """``a, b``: each text with the one closest to the centre, for each difference that they share."""
+    closest = marks.groupBy("centre", "run").agg(F.min_by(F.struct("id", "class", "lack", "rest"), F.struct("lack", "id")).alias("a"))
+    return marks.join(closest, ["centre", "run"]).filter(_can_reach("a.", "")).select(F.col("a.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _all_pairs(marks: DataFrame) -> DataFrame:
+    """``a, b``: every pair of texts from two classes of one centre that can reach the threshold."""
+    sides = [marks.select("centre", "run", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "class", "lack", "rest")]) for side in "ab"]
+    return sides[0].join(sides[1], ["centre", "run"]).filter((F.col("a_id") < F.col("b_id")) & _can_reach("a_", "b_")) \
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
 def _lowest_labels(links: DataFrame) -> DataFrame:
@@ -150,7 +174,7 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     distinct = saved(rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("keys").alias("keys"))
                      .withColumn("id", F.monotonically_increasing_id()), "near-distinct")
     keyed = distinct.select("id", "size", F.posexplode("keys").alias("sketch", "key"))
-    shared = keyed.groupBy("sketch", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    shared = keyed.groupBy("sketch", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = saved(keyed.join(shared, ["sketch", "key"]), "near-members")
     classes = saved(members.select("id").distinct().withColumn("class", F.col("id")), "near-classes")
     wanted = distinct.join(classes, "id", "left_semi").select("id", F.col("doc_id").alias("first_id"), F.col("hash").alias("first_hash"))
@@ -167,26 +191,26 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return saved(classes.join(lower.toDF("class", "label"), "class", "left")
                      .select("id", F.coalesce("label", "class").alias("class")), "near-classes")
 
-    for turn in range(ROUNDS):
-        now = members.join(classes, "id")
-        # The first centre is the smallest id, the same in all sketches of a class; later ones differ by sketch.
-        order = F.xxhash64(F.lit(turn), "sketch", "id") if turn else F.col("id")
-        centres = now.groupBy("sketch", "key").agg(F.min_by(F.struct("id", "class", "size"), order).alias("centre"))
-        alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size") - 1e-9
-        pairs = now.join(centres, ["sketch", "key"]).filter((F.col("centre.class") != F.col("class")) & alike) \
-            .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
-        links = verified(pairs)
-        if links.isEmpty():
-            break
+    # The centre of a set is the text with the most company in all its sketches: the one that its copies differ least from.
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "id").groupBy("sketch", "key") \
+        .agg(F.max_by(F.struct("id", "size"), F.struct("company", -F.col("id"))).alias("centre"))
+    around = saved(members.join(centres, ["sketch", "key"]).select("sketch", "key", "id", "size", "centre"), "near-centres")
+    alike = F.least("size", "centre.size") >= SIMILARITY * F.greatest("size", "centre.size") - 1e-9
+    links = verified(around.filter((F.col("centre.id") != F.col("id")) & alike).select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
+    if not links.isEmpty():
         classes = joined(links)
-    # Of three or more texts with one sketch, some pairs may not have been compared.
-    partly = members.join(classes, "id").groupBy("sketch", "key") \
+    # Of three or more texts with one sketch, some pairs have not been compared.
+    partly = around.join(classes, "id").groupBy("sketch", "key") \
         .agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).filter("n > 2 and low < high")
-    left = saved(members.join(partly.select("sketch", "key"), ["sketch", "key"]).select("id").distinct(), "near-left")
+    left = saved(around.join(partly.select("sketch", "key"), ["sketch", "key"]).select("id", F.col("centre.id").alias("centre")).distinct(), "near-left")
     if not left.isEmpty():
-        links = verified(_pairs_by_rare_runs(compared.join(left, "id").join(classes, "id").select("id", "class", "text")))
-        if not links.isEmpty():
-            classes = joined(links)
+        sides = left.join(compared, "id").join(compared.toDF("centre", "text_c"), "centre")
+        differences = saved(sides.mapInPandas(_difference_batches, "id long, centre long, n int, differing int, runs array<long>"), "near-differences")
+        for pairs in (_pairs_with_closest, _all_pairs):
+            links = verified(pairs(_marks(differences, classes)))
+            if not links.isEmpty():
+                classes = joined(links)
     named = distinct.join(classes, "id", "left").select(
         "hash", F.coalesce("class", "id").alias("class"), F.struct(F.col("doc_id").isNull(), "doc_id", "hash").alias("order"))
     first = named.groupBy("class").agg(F.min("order").alias("first"))

@@ -193,6 +193,34 @@ def test_near_copies_on_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_edits_of_one_text_are_compared_a_few_times_each(spark, monkeypatch):
+    # Made-up copies of one text, each with one to four changed words.
+    text, rng, rows = prose(1, 150).split(), random.Random(3), []
+    for i in range(400):
+        copy = list(text)
+        for place in rng.sample(range(150), 1 + i % 4):
+            copy[place] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    compared, verify = spark.sparkContext.accumulator(0), near_dedup._verify
+
+    def counted(batches):
+        for batch in batches:
+            compared.add(len(batch))
+            yield from verify([batch])
+
+    monkeypatch.setattr(near_dedup, "_verify", counted)
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    runs = [near_dedup.labelled_runs(copy)[1] for _, copy in rows]
+    label = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if label[a] != label[b] and near_dedup.aligned_similarity(runs[a], runs[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert found == dict(enumerate(label))
+    assert 0 < compared.value < 5 * len(rows)
+
+
 def test_alignment_needs_the_same_order():
     a = near_dedup.labelled_runs(prose(1, 300))[1]
     assert near_dedup.aligned_similarity(a, a) == 1

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -35,6 +36,7 @@ LONGEST, LEAST = 5, 100
 SHARDS = 4
 BITS_LOG2 = 26
 BLOCK_BYTES = 1 << 23
+HELD = 500_000
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -100,18 +102,30 @@ def _scan(words: bool, *tables: bytes):
 
 
 def _look_up(table: bytes):
-    """The frequent phrases in words, and the number of all words under the empty phrase."""
+    """The frequent phrases in words, and the number of all words under the empty phrase.
+
+    Counts are put together over a whole partition; only those of more than ``HELD`` phrases are handed on before its end.
+    """
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = _unpacked(table)
+        frequent, held = _unpacked(table), Counter()
+
+        def counted() -> pd.DataFrame:
+            rows = pd.DataFrame([(*key, n) for key, n in held.items()], columns=["lang", "words", "phrase", "n"])
+            held.clear()
+            return rows[["lang", "phrase", "words", "n"]]
+
         for lang, text, starts, phrases in _blocks(batches):
-            yield pd.DataFrame({"lang": [lang], "phrase": [""], "words": [0], "n": [len(starts)]})
+            held[lang, 0, ""] += len(starts)
             ends = np.append(starts[1:], len(text))
             for k, hashes in enumerate(phrases):
                 at = np.flatnonzero(_has(frequent, hashes) & (hashes != 0))
                 _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                found = [b" ".join(text[starts[i]:ends[i + k]].split()).decode() for i in at[first]]
-                if found:
-                    yield pd.DataFrame({"lang": lang, "phrase": found, "words": k + 1, "n": n})
+                for i, times in zip(at[first].tolist(), n.tolist()):
+                    held[lang, k + 1, b" ".join(text[starts[i]:ends[i + k]].split()).decode()] += times
+            if len(held) > HELD:
+                yield counted()
+        if held:
+            yield counted()
 
     return look_up
 
@@ -153,16 +167,17 @@ def find_collocations(docs: DataFrame, top: int = 2000, least: int = LEAST, abso
     """
     found = count_phrases(docs, least, lang_col, text_col)
     sizes = found.filter("words = 0").select("lang", F.col("n").cast("decimal(19,0)").alias("total"))
-    known, phrases = found.filter("words > 0").select("lang", "phrase", "n"), found.filter("words > 1")
+    # The tables of phrases grow with the corpus, so they are merged where they lie and not sent to every executor.
+    known, phrases = found.filter("words > 0").select("lang", "phrase", "n").hint("merge"), found.filter("words > 1")
     inner = phrases.filter("words > 2").select("lang", "phrase", "n", "words", F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size")) \
         .select("lang", "phrase", "n", "size", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("size") + 1)).alias("first")) \
         .select("lang", _parts(F.col("first"), F.col("size")).alias("phrase"), "n") \
         .groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
-    kept = phrases.join(inner, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < absorbed * F.col("n"), F.lit(True)))
+    kept = phrases.join(inner.hint("merge"), ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < absorbed * F.col("n"), F.lit(True)))
     cuts = kept.select("lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")) \
         .withColumn("left", _parts(F.lit(1), F.col("k"))).withColumn("right", _parts(F.col("k") + 1, F.col("words")))
     scored = cuts.join(known.toDF("lang", "left", "l"), ["lang", "left"]).join(known.toDF("lang", "right", "r"), ["lang", "right"]) \
-        .join(sizes, "lang") \
+        .join(F.broadcast(sizes), "lang") \
         .withColumn("score", F.expr("(1000 * cast(a as decimal(16,0)) * total) div (cast(l as decimal(19,0)) * r)"))
     weakest = scored.groupBy("lang", "phrase", "a", "total").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")

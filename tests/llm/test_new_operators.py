@@ -2,9 +2,11 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def test_a_phrase_found_in_one_shard_only_is_counted(spark):
     assert "rare pair of words" in {r["phrase"] for r in found.collect()}
 
 
+def test_a_phrase_is_looked_up_once_for_many_blocks(monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 1)
+    every = zlib.compress(b"\xff" * (1 << collocations.BITS_LOG2 - 3))
+    batch = pd.DataFrame({"lang": "en", "text": ["One two", "one two", "two"]})
+    found = pd.concat(collocations._look_up(every)(iter([batch, batch])))
+    assert sorted(found.itertuples(index=False, name=None)) == [("en", "", 0, 10), ("en", "one", 1, 4), ("en", "one two", 2, 4), ("en", "two", 1, 6)]
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.find_collocations(spark.createDataFrame([], DOCUMENTS)).isEmpty()
 

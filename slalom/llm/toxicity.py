@@ -92,17 +92,51 @@ def _mark_buckets(texts: Iterable[str | None], models: Sequence[Model] = ()) ->
             np.concatenate((bucket, bucket[again] + 1, bucket[often] + 2))
 
 
-def _descend(x: np.ndarray, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+class _Marked:
+    """The matrix of a fit: a 0/1 column for each mark, kept as the places of its ones, then a few full columns."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, width: int, full: np.ndarray):
+        self.rows, self.columns, self.width, self.full = rows, columns, width, full
+        self.by_row, self.by_column = self._lists(rows, columns, len(full)), self._lists(columns, rows, width)
+
+    @staticmethod
+    def _lists(owner: np.ndarray, item: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        sizes = np.bincount(owner, minlength=count)
+        held = np.flatnonzero(sizes)
+        return item[np.argsort(owner, kind="stable")], held, (np.cumsum(sizes) - sizes)[held], count
+
+    @staticmethod
+    def _sums(values: np.ndarray, items: np.ndarray, held: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+        sums = np.zeros(count, np.float32)
+        if len(held):
+            sums[held] = np.add.reduceat(values[items], starts)
+        return sums
+
+    def of_rows(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of its columns' weights."""
+        return self._sums(weights, *self.by_row) + self.full @ weights[self.width:]
+
+    def of_columns(self, values: np.ndarray) -> np.ndarray:
+        """Each column's sum of its rows' values."""
+        return np.concatenate((self._sums(values, *self.by_column), values @ self.full))
+
+    def only(self, chosen: np.ndarray) -> _Marked:
+        marks = chosen[:self.width]
+        kept = marks[self.columns]
+        return _Marked(self.rows[kept], (np.cumsum(marks) - 1)[self.columns[kept]], marks.sum(), self.full[:, chosen[self.width:]])
+
+
+def _descend(x: _Marked, target: np.ndarray, weights: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Logistic regression with absolute and squared penalty, by accelerated proximal steps."""
-    direction, size = np.ones(x.shape[1], np.float32), 1.0
+    direction, size = np.ones(len(weights), np.float32), 1.0
     for _ in range(20):
-        direction = x.T @ (x @ direction)
+        direction = x.of_columns(x.of_rows(direction))
         size = np.linalg.norm(direction)
         direction /= size
-    step = 1 / (0.3 * size / len(x) + penalty.max())
+    step = 1 / (0.3 * size / len(target) + penalty.max())
     ahead, before, speed = weights, weights, 1.0
     for _ in range(STEPS):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - target) / len(x) + penalty * ahead
+        slope = x.of_columns(1 / (1 + np.exp(-x.of_rows(ahead))) - target) / len(target) + penalty * ahead
         moved = ahead - step * slope
         weights = (np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)).astype(np.float32)
         faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
@@ -120,18 +154,16 @@ def _fit(owner: np.ndarray, bucket: np.ndarray, earlier: np.ndarray, y: np.ndarr
     buckets = np.flatnonzero(np.abs(pull) > least / 2)
     rows, columns = _columns(owner, bucket, buckets)
     k, kept = len(buckets), use[rows]
-    # The one matrix of the fit, filled in place: it is large, and copies of it would count several times.
-    x = np.zeros((use.sum(), k + earlier.shape[1] + 1), np.float32)
-    x[(np.cumsum(use) - 1)[rows[kept]], columns[kept]] = 1
-    x[:, k:-1], x[:, -1] = earlier[use], 1
-    target, penalty = y[use].astype(np.float32), np.full(x.shape[1], least, np.float32)
+    x = _Marked((np.cumsum(use) - 1)[rows[kept]], columns[kept], k,
+                np.column_stack((earlier[use], np.ones(use.sum()))).astype(np.float32))
+    target, penalty = y[use].astype(np.float32), np.full(k + x.full.shape[1], least, np.float32)
     penalty[-1] = 0
-    weights = np.zeros(x.shape[1], np.float32)
+    weights = np.zeros(len(penalty), np.float32)
     weights[-1] = np.log(rate / (1 - rate))
     weights = _descend(x, target, weights, penalty)
     chosen = weights != 0
     chosen[-1] = True
-    weights[chosen] = _descend(x[:, chosen], target, weights[chosen], REFIT * penalty[chosen])
+    weights[chosen] = _descend(x.only(chosen), target, weights[chosen], REFIT * penalty[chosen])
     weights = weights.astype(float)
     used = weights[:k] != 0
     return Model(buckets[used], weights[:k][used], weights[k:-1], float(weights[-1]))

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -335,3 +336,19 @@ def test_fixed_patterns_match_plain_regular_expressions():
         assert [s[1:] for s in found if s[0] == 0] == [m.span() for m in email.finditer(text)]
         assert [s[1:] for s in found if s[0] == 1] == [
             m.span() for m in ip.finditer(text) if all(int(p) <= 255 for p in m.group().split("."))]
+
+
+def test_toxicity_fit_stores_only_the_marks_that_occur():
+    rng, rows, width = np.random.default_rng(2), 6_000, 8_000
+    owner, y = np.repeat(np.arange(rows), 20), (np.arange(rows) % 2).astype(float)
+    # Each text has its own kind's marks, so that all marks are worth a column.
+    bucket = rng.integers(0, width // 2, len(owner)) * 2 + (owner % 2)
+    pairs = np.unique(owner * width + bucket)
+    tracemalloc.start()
+    model = toxicity._fit(pairs // width, pairs % width, np.zeros((rows, 0)), y, np.ones(rows, bool), 1e-4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.buckets) > width // 2
+    assert ((model.probability(pairs // width, pairs % width, np.zeros((rows, 0))) > 0.5) == y).all()
+    # One number for each text and mark would take 4 * rows * width bytes.
+    assert peak < 4 * rows * width

@@ -35,24 +35,31 @@ from .runs import mixed, run_hashes, word_hashes
 LONGEST, LEAST = 5, 100
 SHARDS = 4
 BITS_LOG2 = 26
-BLOCK_BYTES = 1 << 23
-HELD = 500_000
+BLOCK_BYTES = 1 << 22
+HELD = 200_000
+HANDED_ON = 20_000
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(10 if b in _BREAKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes, np.ndarray, list[np.ndarray]]]:
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes, np.ndarray, Iterator[np.ndarray]]]:
     """Blocks of texts of one language: language, text, byte offset of each word, and the phrases of each length.
 
-    Phrases are hashes by the place of their first word; those that a break would cut are 0.
+    Phrases are hashes by the place of their first word; those that a break would cut are 0.  Each length is made when
+    it is asked for, as all of them together take many times the text's own memory.
     """
     def block(lang: str, texts: list[bytes]):
         text = b"\n".join(texts)
         starts, words = word_hashes(text)
         piece = np.cumsum(np.frombuffer(text, np.uint8) == 10, dtype=np.int32)[starts]
         words = mixed(words + np.uint64(int.from_bytes(hashlib.md5(lang.encode()).digest()[:8], "little")))
-        runs = [run_hashes(words, n) for n in range(1, LONGEST + 1)]
-        return lang, text, starts, [np.where(piece[:len(r)] == piece[n:], r, 0) for n, r in enumerate(runs)]
+
+        def phrases() -> Iterator[np.ndarray]:
+            for n in range(LONGEST):
+                runs = run_hashes(words, n + 1)
+                yield np.where(piece[:len(runs)] == piece[n:], runs, 0)
+
+        return lang, text, starts, phrases()
 
     for batch in batches:
         for lang, rows in batch.groupby("lang"):
@@ -90,13 +97,19 @@ def _scan(words: bool, *tables: bytes):
     """Count the open phrases of a shard: both parts frequent by the first table, but not yet one cycle before, by the second."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, before = map(_unpacked, tables)
+
+        def counted(found: np.ndarray) -> pd.DataFrame:
+            hashes, n = np.unique(found, return_counts=True)
+            return pd.DataFrame({"phrase": hashes.view(np.int64), "n": n})
+
         for _, _, _, phrases in _blocks(batches):
-            found = phrases[:1] if words else []
-            for shorter, longer in zip(phrases, phrases[1:]):
+            shorter = next(phrases)
+            if words:
+                yield counted(shorter)
+            for longer in phrases:
                 known, old = _has(now, shorter), _has(before, shorter)
-                found.append(longer[known[:-1] & known[1:] & ~(old[:-1] & old[1:]) & (longer != 0)])
-            hashes, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"phrase": hashes.view(np.int64), "n": n})
+                yield counted(longer[known[:-1] & known[1:] & ~(old[:-1] & old[1:]) & (longer != 0)])
+                shorter = longer
 
     return count
 
@@ -109,10 +122,10 @@ def _look_up(table: bytes):
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, held = _unpacked(table), Counter()
 
-        def counted() -> pd.DataFrame:
-            rows = pd.DataFrame([(*key, n) for key, n in held.items()], columns=["lang", "words", "phrase", "n"])
-            held.clear()
-            return rows[["lang", "phrase", "words", "n"]]
+        def counted() -> Iterator[pd.DataFrame]:
+            while held:
+                rows = [(*key, n) for key, n in (held.popitem() for _ in range(min(len(held), HANDED_ON)))]
+                yield pd.DataFrame(rows, columns=["lang", "words", "phrase", "n"])[["lang", "phrase", "words", "n"]]
 
         for lang, text, starts, phrases in _blocks(batches):
             held[lang, 0, ""] += len(starts)
@@ -123,9 +136,8 @@ def _look_up(table: bytes):
                 for i, times in zip(at[first].tolist(), n.tolist()):
                     held[lang, k + 1, b" ".join(text[starts[i]:ends[i + k]].split()).decode()] += times
             if len(held) > HELD:
-                yield counted()
-        if held:
-            yield counted()
+                yield from counted()
+        yield from counted()
 
     return look_up
 

@@ -7,7 +7,9 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 22
+# Hashing a part of a text takes several numbers for each of its bytes, so parts are small; they also fit a core's cache.
+PART_BYTES = 1 << 18
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = np.random.default_rng(5).integers(1, 2 ** 64, 256, np.uint64)
@@ -43,13 +45,13 @@ def _no_words(heads: Sequence[int]) -> np.ndarray:
 
 
 def word_hashes(text: bytes, heads: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offset and hash of each word; blocks end at white space, so memory stays small on long texts.
+    """Byte offset and hash of each word; the text is hashed in parts that end at white space, so memory stays small.
 
     With ``heads``, the hashes have a further column for each number of first bytes; it is 0 for shorter words.
     """
     found, begin, white = [], 0, re.compile(rb"[\x20\x09-\x0D]")
     while begin < len(text):
-        gap = white.search(text, begin + BLOCK_BYTES)
+        gap = white.search(text, begin + PART_BYTES)
         end = gap.start() if gap else len(text)
         starts, hashes = _block_words(np.frombuffer(text, np.uint8, end - begin, begin), heads)
         found.append((starts + begin, hashes))
@@ -71,7 +73,7 @@ def text_blocks(texts: Iterable[str | None], heads: Sequence[int] = ()) -> Itera
     for text in texts:
         waiting.append(text.encode() if isinstance(text, str) else b"")
         size += len(waiting[-1])
-        if size >= 2 * BLOCK_BYTES:
+        if size >= BLOCK_BYTES:
             yield block()
             waiting, size = [], 0
     if waiting:

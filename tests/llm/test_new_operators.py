@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -152,3 +153,17 @@ def test_whitening_without_variance(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0], 0, 0) for i in range(3)], VECTORS)
     assert [(r["component"], r["whitened"], r["deviation"]) for r in whitening.whiten(same).collect()] == [(1, None, 0), (2, None, 0)] * 3
     assert whitening.whiten(same.filter(F.lit(False))).isEmpty()
+
+
+def test_phrase_scan_needs_a_few_times_its_text():
+    rng = np.random.default_rng(1)
+    letters = np.frombuffer(b"abcdefgh", np.uint8)[rng.integers(0, 8, (1_500_000, 6))]
+    letters[:, -1] = 32
+    texts = pd.DataFrame({"lang": "en", "text": [letters[at:at + 500].tobytes().decode() for at in range(0, len(letters), 500)]})
+    everything, nothing = (zlib.compress(np.full(1 << collocations.BITS_LOG2 - 6, x, np.uint64)) for x in (2 ** 64 - 1, 0))
+    tracemalloc.start()
+    rows = sum(part["n"].sum() for part in collocations._scan(True, everything, nothing)([texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 5 * (len(letters) - 4 * len(texts))
+    assert peak < 15 * letters.size

@@ -37,10 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """``doc_id, source, n_tokens, ids``, and whether the ids decode to the text again."""
     ship_package(spark)
-    ranks = queries.rank_file()
-    rows = docs.select("doc_id", "source", text_of("text").alias("text")).withColumn("ids", bpe.encode(F.col("text"), ranks))
-    return rows.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                       (bpe.decode(F.col("ids"), ranks) == F.col("text").cast("binary")).alias("decodes"))
+    rows = docs.select("doc_id", "source", text_of("text").alias("text")) \
+        .withColumn("coded", bpe.round_trip(F.col("text"), queries.rank_file()))
+    return rows.select("doc_id", "source", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.ids",
+                       (F.col("coded.decoded") == F.col("text").cast("binary")).alias("decodes"))
 
 
 STAGES = [

@@ -34,6 +34,8 @@ LONGEST_ROW = 1024
 NO_PAIR = np.iinfo(np.int32).max
 # Distinct pieces whose ids a worker remembers from block to block.
 REMEMBERED = 100_000
+# Texts whose ids and bytes are held at once before they are handed on.
+HANDED_ON = 1_000
 
 
 class PairTable:
@@ -241,3 +243,19 @@ def decode(ids: Column, rank_file: bytes) -> Column:
             yield pd.Series([None if x is None else codec(rank_file).decode(x) for x in encoded], dtype=object)
 
     return decode_batches(ids)
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """Struct column ``ids, decoded``: the ids of each text and the bytes that these ids stand for.
+
+    A column made by ``encode`` and then read by ``decode`` takes two Python processes for each task, with the codec's
+    tables in both; here one process does both.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def code_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            encoded = codec(rank_file).encode(texts)
+            while ids := list(islice(encoded, HANDED_ON)):
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(codec(rank_file).decode, ids))}, dtype=object)
+
+    return code_batches(text)

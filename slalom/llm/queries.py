@@ -61,10 +61,9 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 def token_ids(spark: SparkSession, base: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     ship_package(spark)
-    ranks = rank_file()
-    ids = read_table(spark, base, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    coded = read_table(spark, base, "documents").select("doc_id", bpe.round_trip(F.col("text"), rank_file()).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:

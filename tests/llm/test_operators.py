@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from slalom.llm import (bpe, exact_dedup, fingerprints, mixing, near_dedup, personal_data, repeated_text, sharding,
+from slalom.llm import (bpe, exact_dedup, fingerprints, mixing, near_dedup, personal_data, queries, repeated_text, sharding,
                         token_files, toxicity)
 
 # The columns after the first four have names that the operators use themselves.
@@ -260,6 +260,23 @@ def test_bpe_matches_the_library(spark):
         assert bytes(r["back"]).decode() == (r["text"] or "")
 
 
+def test_decoding_with_encoding_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "HANDED_ON", 7)
+    file = b"\n".join(base64.b64encode(t) + b" %d" % k for t, k in ranks().items())
+    texts = [None, ""] + [prose(k, 20) + " the thé" for k in range(40)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    coded = df.select("text", bpe.encode(F.col("text"), file).alias("ids"), bpe.round_trip(F.col("text"), file).alias("both"))
+    for r in coded.collect():
+        assert r["both"]["ids"] == r["ids"] and bytes(r["both"]["decoded"]).decode() == (r["text"] or "")
+
+
+def test_token_digests_take_one_python_process(spark, small, tmp_path, monkeypatch):
+    (tmp_path / queries.RANK_FILE).write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % k for t, k in ranks().items()))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    plan = queries.token_ids(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     # Made-up texts; "vile" stands for an insult.
     rows = [(i, prose(i, 40) + (" You VILE, thing" if i % 5 == 0 else " you kind thing")) for i in range(400)] + [(400, None)]

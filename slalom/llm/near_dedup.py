@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .columns import WHITE, saved, text_of
+from .columns import WHITE, in_parts, saved, text_of
 from .runs import mixed, run_hashes, word_hashes
 
 RUN, SKETCHES, LOWEST, SIMILARITY = 5, 16, 3, 0.8
@@ -55,7 +55,7 @@ def sketches(runs: np.ndarray, labelled: np.ndarray) -> np.ndarray:
 
 
 def _sketch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_parts(batches):
         runs = [labelled_runs(text) for text in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "hash": batch["hash"], "size": [len(r[0]) for r in runs],
                             "keys": [sketches(*r) for r in runs]})
@@ -85,7 +85,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in in_parts(batches):
         centre, runs, similar = None, None, []
         for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
             if a != centre:
@@ -96,7 +96,7 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _difference_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The labelled runs that either a text or its centre has; runs that the text lacks are marked by other hashes."""
-    for batch in batches:
+    for batch in in_parts(batches):
         centre, base, sizes, differences = None, None, [], []
         for other, text_c, text in zip(batch["centre"], batch["text_c"], batch["text"]):
             if other != centre:

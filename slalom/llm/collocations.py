@@ -114,9 +114,16 @@ def _scan(words: bool, *tables: bytes):
     return count
 
 
+def _marked_twice(frequent: DataFrame) -> DataFrame:
+    """Each ``phrase long`` by its first bits and by the ones after them, so that few others share both cells of the table."""
+    return frequent.select(F.explode(F.array("phrase", F.shiftleft("phrase", BITS_LOG2))).alias("phrase"))
+
+
 def _look_up(table: bytes):
     """The frequent phrases in words, and the number of all words under the empty phrase.
 
+    The table has two cells of each frequent phrase.  A phrase also needs both of its parts to be frequent; without these
+    checks, the infrequent ones that share a cell would be more and more as the corpus grows.
     Counts are put together over a whole partition; only those of more than ``HELD`` phrases are handed on before its end.
     """
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,8 +137,10 @@ def _look_up(table: bytes):
         for lang, text, starts, phrases in _blocks(batches):
             held[lang, 0, ""] += len(starts)
             ends = np.append(starts[1:], len(text))
+            known = np.ones(len(starts) + 1, bool)
             for k, hashes in enumerate(phrases):
-                at = np.flatnonzero(_has(frequent, hashes) & (hashes != 0))
+                known = known[:-1] & known[1:] & (hashes != 0) & _has(frequent, hashes) & _has(frequent, hashes << np.uint64(BITS_LOG2))
+                at = np.flatnonzero(known)
                 _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
                 for i, times in zip(at[first].tolist(), n.tolist()):
                     held[lang, k + 1, b" ".join(text[starts[i]:ends[i + k]].split()).decode()] += times
@@ -161,7 +170,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", t
     counts = reduce(DataFrame.union, scans)
     reached = counts.filter(F.col("n") >= share).select("phrase").distinct()
     frequent = counts.join(reached, "phrase", "left_semi").groupBy("phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    found = corpus.select("lang", "text").mapInPandas(_look_up(_bits(frequent)), "lang string, phrase string, words int, n long")
+    # Most frequent phrases are in every partition, and each partition hands them on: one for each core is enough.
+    found = corpus.select("lang", "text").coalesce(spark.sparkContext.defaultParallelism) \
+        .mapInPandas(_look_up(_bits(_marked_twice(frequent))), "lang string, phrase string, words int, n long")
     return saved(found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
 
 

@@ -70,6 +70,20 @@ def test_a_phrase_is_looked_up_once_for_many_blocks(monkeypatch):
     assert sorted(found.itertuples(index=False, name=None)) == [("en", "", 0, 10), ("en", "one", 1, 4), ("en", "one two", 2, 4), ("en", "two", 1, 6)]
 
 
+def test_phrases_that_share_a_bit_with_a_frequent_one_are_not_looked_up():
+    batch = pd.DataFrame({"lang": ["en"] * 2, "text": ["a b c d", "a b x"]})
+    *_, phrases = next(collocations._blocks(iter([batch])))
+    words, pairs = next(phrases), next(phrases)
+    shift = np.uint64(collocations.BITS_LOG2)
+    # "a", "b" and "a b" are frequent; "c" shares one cell, and "c d" has both cells but no frequent parts.
+    marked = [h for x in (words[0], words[1], pairs[0], pairs[2]) for h in (x, x << shift)] + [words[2]]
+    table = np.zeros(1 << collocations.BITS_LOG2 - 6, np.uint64)
+    for cell in (int(h) >> 64 - collocations.BITS_LOG2 for h in marked):
+        table[cell >> 6] |= np.uint64(1 << (cell & 63))
+    found = pd.concat(collocations._look_up(zlib.compress(table))(iter([batch])))
+    assert dict(zip(found["phrase"], found["n"])) == {"": 7, "a": 2, "b": 2, "a b": 2}
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.find_collocations(spark.createDataFrame([], DOCUMENTS)).isEmpty()
 

@@ -270,10 +270,11 @@ def test_decoding_with_encoding_gives_the_same(spark, monkeypatch):
         assert r["both"]["ids"] == r["ids"] and bytes(r["both"]["decoded"]).decode() == (r["text"] or "")
 
 
-def test_token_digests_take_one_python_process(spark, small, tmp_path, monkeypatch):
+def test_token_digests_take_one_python_process(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "the text")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     (tmp_path / queries.RANK_FILE).write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % k for t, k in ranks().items()))
     monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
-    plan = queries.token_ids(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = queries.token_ids(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
 
 
